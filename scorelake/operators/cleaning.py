@@ -178,3 +178,18 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
 clean_service = clean_tickets
 clean_complaints = clean_tickets
 clean_inquiries = clean_tickets
+
+
+def typed_profiles(raw: DataFrame) -> DataFrame:
+    """Profile rows with a customer, typed like :func:`clean_profiles` but
+    without the relationship-start filter (used to resolve CRM keys)."""
+    return (raw.filter(F.col("tiers_client").isNotNull())
+            .select(F.col("tiers_client"), F.col("id_tiers_siebel"),
+                    F.trim("periode_trt").alias("periode_trt"),
+                    parse_timestamp("date_trt_extr").alias("date_trt_extr"),
+                    *[parse_number(c).alias(c) for c in C.PROFILE_NUMBERS],
+                    eligibility_flag("flag_eligible_md").alias("flag_eligible_md"),
+                    *[F.trim(c).alias(c) for c in C.PROFILE_CATEGORIES],
+                    parse_timestamp("date_ent_relation").alias("date_ent_relation"),
+                    parse_timestamp("date_dernier_evt").alias("date_dernier_evt"),
+                    parse_timestamp("date_embauche").alias("date_embauche")))

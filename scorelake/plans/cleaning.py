@@ -12,7 +12,7 @@ from scorelake.plans.inputs import Panel
 from scorelake.session import work_path
 from scorelake.sources.readers import read_raw
 from scorelake.sources.schemas import CENSUS_KEYS, PANEL_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
-from scorelake.sources.writers import parquet_write
+from scorelake.sources.writers import parquet_write, store_table
 
 
 def clean_spine(spark: SparkSession, root: str) -> DataFrame:
@@ -184,8 +184,7 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     back from storage."""
     rows = temporal_split_rows(Panel(spark, root).spine()).select("tiers_client", "periode_trt", "label", "split")
     path = work_path(spark, "layers", "splits")
-    parquet_write(rows, path, partition_by=["split"])
-    return spark.read.parquet(path).select("tiers_client", "periode_trt", F.col("label").cast("int"), "split")
+    return store_table(rows, path, partition_by=["split"])
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:

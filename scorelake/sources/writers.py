@@ -34,3 +34,11 @@ def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = No
                num_partitions: int = 50, mode: str = "overwrite") -> None:
     """Overwrite a database table from ``num_partitions`` parallel writers."""
     df.repartition(num_partitions).write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
+
+
+def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite ``path`` with ``df`` and return the stored table read back
+    with the declared schema (so partition values such as '012025' stay
+    text) and the original column order."""
+    parquet_write(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
