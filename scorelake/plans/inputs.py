@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.operators import cleaning, panel
+from scorelake.session import ship_package
 from scorelake.sources.readers import read_raw
 
 
@@ -14,6 +15,7 @@ class Panel:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        ship_package(spark)
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.root, table)

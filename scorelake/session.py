@@ -62,3 +62,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder for stored intermediates."""
     return os.path.join(checkpoint_dir(spark), *parts)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (pandas UDFs,
+    applyInPandas).  The package is zipped once per application into the
+    shared work folder and added with ``addPyFile``; when executors already
+    have it installed this is harmless."""
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target_dir = work_path(spark, "pylib", key)
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "scorelake.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
