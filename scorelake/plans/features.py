@@ -191,7 +191,7 @@ def build_feature_mart(p: Panel, scope: str = "as_of") -> DataFrame:
     profiles = p.profiles()
     prof = G.profile_features(profiles)
     contracts = p.contracts()
-    con = G.contract_features(contracts)
+    con = G.contract_features(contracts).withColumnRenamed("moy_delai_extraction", "aff_moy_delai_extraction")
     cont = _contact_features(sp, p.contacts())
     keyed = G.crm_key_per_row(sp, cleaning.typed_profiles(p.raw("customer_profiles")))
     tick = ticket_block(keyed, p.service(), p.complaints(), p.inquiries(), scope)
