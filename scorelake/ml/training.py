@@ -162,6 +162,19 @@ def random_settings(trials: int, seed: int = 42) -> list[dict]:
     return out
 
 
+def fit_all(jobs, parallelism: int = 8) -> list:
+    """Fit several (estimator, DataFrame) pairs concurrently.
+
+    Boosting runs one small Spark job per tree level, so a single fit
+    leaves most of the cluster idle between jobs; submitting independent
+    fits from a thread pool keeps the executors busy.  Results keep the
+    input order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
+
+
 def fingerprint(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
