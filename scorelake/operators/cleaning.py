@@ -175,6 +175,25 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
             .select(out))
 
 
+def valid_ticket_copies(raw: DataFrame) -> DataFrame:
+    """Valid copies with a CRM key, typed like :func:`clean_tickets` but
+    without the created-by-cutoff rule (point-in-time jobs apply their own
+    time conditions)."""
+    order = [c for c in ["id_lancement", "id_tiers_siebel", "periode_trt", "date_trt_extr", "id_demande",
+                         "num_affaire", "tiers_societe", "agence_creation", "src", "categorie", "sous_categorie",
+                         "statut_demande", "canal"] + _TICKET_TIMES if c in raw.columns]
+    return (raw.filter(F.col("id_tiers_siebel").isNotNull() & valid_copy())
+            .select(*[_typed_ticket_column(c) for c in order]))
+
+
+def _typed_ticket_column(c: str) -> Column:
+    if c == "id_tiers_siebel":
+        return F.col(c)
+    if c == "date_trt_extr" or c in _TICKET_TIMES:
+        return parse_timestamp(c).alias(c)
+    return F.trim(c).alias(c)
+
+
 clean_service = clean_tickets
 clean_complaints = clean_tickets
 clean_inquiries = clean_tickets

@@ -119,9 +119,10 @@ def recency_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_features_as_of(spark: SparkSession, root: str) -> DataFrame:
-    """Leak-free service counts per spine row."""
+    """Leak-free service counts per spine row, from every valid copy known
+    at the row's cutoff."""
     p = Panel(spark, root)
-    return G.service_features_as_of(_keyed_spine(p), p.service())
+    return G.service_features_as_of(_keyed_spine(p), cleaning.valid_ticket_copies(p.raw("service_requests")))
 
 
 # --------------------------------------------------------------------------
