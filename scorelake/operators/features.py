@@ -21,11 +21,8 @@ KEYS = ["tiers_client", "periode_trt"]
 def current_profile(profiles: DataFrame) -> DataFrame:
     """One cleaned profile per (customer, period): latest relationship start
     (NULL last), then latest cutoff, then smallest CRM key (NULL last)."""
-    order = [F.col("date_ent_relation").desc_nulls_last(), F.col("date_trt_extr").desc_nulls_last(),
-             F.col("id_tiers_siebel").asc_nulls_last()] + \
-        [F.col(c).asc_nulls_last() for c in profiles.columns
-         if c not in ("tiers_client", "periode_trt", "id_tiers_siebel")]
-    return latest_per_key(profiles, KEYS, order)
+    return latest_per_key(profiles, KEYS, [("date_ent_relation", True, True), ("date_trt_extr", True, True),
+                                           ("id_tiers_siebel", False, True)])
 
 
 def profile_features(profiles: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -228,9 +225,8 @@ def crm_key_per_row(spine: DataFrame, profiles: DataFrame) -> DataFrame:
     """CRM key of each spine row: the customer-period's profile with latest
     relationship start (NULL last), then latest cutoff, then smallest key."""
     p = latest_per_key(profiles.select(*KEYS, "id_tiers_siebel", "date_ent_relation", "date_trt_extr"),
-                       KEYS, [F.col("date_ent_relation").desc_nulls_last(),
-                              F.col("date_trt_extr").desc_nulls_last(),
-                              F.col("id_tiers_siebel").asc_nulls_last()])
+                       KEYS, [("date_ent_relation", True, True), ("date_trt_extr", True, True),
+                              ("id_tiers_siebel", False, True)])
     return spine.join(p.select(*KEYS, "id_tiers_siebel"), KEYS, "left")
 
 

@@ -51,10 +51,55 @@ def mark_outcomes(df: DataFrame, ids: DataFrame, key: str, name: str = "outcome"
     return df.join(marks, on=key, how="left").withColumn(name, F.coalesce(F.col(name), F.lit(0)))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first row in ``order`` (give a total order, with
-    explicit NULL placement and tie-breaks)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
+def _ascending_key(df: DataFrame, name: str, descending: bool):
+    """An expression that sorts ascending like ``name`` in the wanted
+    direction, or None when that cannot be expressed (descending text)."""
+    dtype = df.schema[name].dataType.simpleString()
+    c = F.col(name)
+    if not descending:
+        return c
+    if dtype in ("int", "bigint", "double", "float", "smallint", "tinyint") or dtype.startswith("decimal"):
+        return -c
+    if dtype in ("timestamp_ntz", "timestamp"):
+        return -F.unix_micros(c.cast("timestamp"))
+    if dtype == "date":
+        return -F.unix_date(c)
+    return None
+
+
+def latest_per_key(df: DataFrame, keys: list[str], order: list[tuple[str, bool, bool]]) -> DataFrame:
+    """One row per key: the first row in ``order``, a list of
+    (column, descending, nulls_last); ties are broken by the remaining
+    columns, so the pick is deterministic.
+
+    Computed as a minimum over a struct of sort keys and values: a partial
+    aggregation, so a key holding a large share of the rows is reduced on
+    each map task instead of being sorted in one task.  Falls back to a
+    window when an order cannot be encoded (descending text).
+    """
+    sort_cols = []
+    for i, (name, desc, nulls_last) in enumerate(order):
+        k = _ascending_key(df, name, desc)
+        if k is None:
+            return _latest_per_key_window(df, keys, order)
+        nul = F.col(name).isNull() if nulls_last else F.col(name).isNotNull()
+        sort_cols += [nul.alias(f"__n{i}"), k.alias(f"__k{i}")]
+    values = [c for c in df.columns if c not in keys]
+    packed = F.struct(*sort_cols, *[F.col(c).alias(c) for c in values])
+    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
+    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in values]).select(*df.columns)
+
+
+def _latest_per_key_window(df, keys, order):
+    cols = []
+    for name, desc, nulls_last in order:
+        c = F.col(name)
+        if desc:
+            cols.append(c.desc_nulls_last() if nulls_last else c.desc_nulls_first())
+        else:
+            cols.append(c.asc_nulls_last() if nulls_last else c.asc_nulls_first())
+    cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in keys and c not in [o[0] for o in order]]
+    w = Window.partitionBy(*keys).orderBy(*cols)
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 

@@ -14,7 +14,7 @@ from scorelake.operators.contacts import contact_features as _contact_features
 from scorelake.operators.contacts import contact_lifetime as _contact_lifetime
 from scorelake.operators.relational import latest_per_key
 from scorelake.plans.inputs import Panel
-from scorelake.session import work_path
+from scorelake.session import checkpoint_dir, work_path
 from scorelake.sources.writers import store_table
 
 KEYS = G.KEYS
@@ -88,9 +88,8 @@ def risk_features(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     sp = p.spine()
     prof = latest_per_key(cleaning.typed_profiles(p.raw("customer_profiles")), KEYS,
-                          [F.col("date_ent_relation").desc_nulls_last(),
-                           F.col("date_trt_extr").desc_nulls_last(),
-                           F.col("id_tiers_siebel").asc_nulls_last()])
+                          [("date_ent_relation", True, True), ("date_trt_extr", True, True),
+                           ("id_tiers_siebel", False, True)])
     con = p.contracts().groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("nb_credits"),
         F.avg(F.coalesce("mensualite", F.lit(0.0))).alias("moy_mensualite"),
@@ -180,6 +179,14 @@ MART_PROFILE = ["age_client", "revenu_mensuel", "nbr_enfant", "charges_clie", "m
                 "csp_mkt", "type_client"]
 
 
+def materialize(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Compute ``df`` once, hash-partitioned on ``keys``, and cut its
+    lineage with a reliable checkpoint in the shared checkpoint folder (the
+    partitioning is kept, so joins on ``keys`` do not shuffle it again)."""
+    checkpoint_dir(df.sparkSession)
+    return df.repartition(*keys).checkpoint(eager=True)
+
+
 def build_feature_mart(p: Panel, scope: str = "as_of") -> DataFrame:
     """The flagship feature table: one row per spine row (customer, month).
 
@@ -188,13 +195,15 @@ def build_feature_mart(p: Panel, scope: str = "as_of") -> DataFrame:
     key.  All blocks are aggregated before they are joined, so every join is
     one-to-one on the spine.
     """
-    sp = p.spine()
+    # The spine and its CRM keys feed every block: materialise them once,
+    # hash-partitioned on the join keys, instead of re-deriving them per block.
+    sp = materialize(p.spine(), KEYS)
     profiles = p.profiles()
     prof = G.profile_features(profiles)
     contracts = p.contracts()
     con = G.contract_features(contracts).withColumnRenamed("moy_delai_extraction", "aff_moy_delai_extraction")
     cont = _contact_features(sp, p.contacts())
-    keyed = G.crm_key_per_row(sp, cleaning.typed_profiles(p.raw("customer_profiles")))
+    keyed = materialize(G.crm_key_per_row(sp, cleaning.typed_profiles(p.raw("customer_profiles"))), KEYS)
     tick = ticket_block(keyed, p.service(), p.complaints(), p.inquiries(), scope)
     base = sp.select(*KEYS, F.when(F.col("periode_trt") == C.SCORE_PERIOD, 1).otherwise(0)
                      .alias("is_prediction_period"), F.col("label").alias("flag_transfo"),
@@ -268,8 +277,7 @@ def latest_contract(spark: SparkSession, root: str) -> DataFrame:
     customer's ever-subscribed label (inner join)."""
     p = Panel(spark, root)
     c = latest_per_key(p.contracts(), ["tiers_client"],
-                       [F.col("date_mep").desc_nulls_last(), F.col("date_trt_extr").desc_nulls_last(),
-                        F.col("ie_affaire").asc_nulls_last()])
+                       [("date_mep", True, True), ("date_trt_extr", True, True), ("ie_affaire", False, True)])
     cols = ["mt_init_brut", "mt_cap_rest", "taux_credit", "mensualite", "duree_initiale", "nbr_ech_rest",
             "nb_impaye", "solde_impaye"]
     return (c.select("tiers_client", "ie_affaire", *cols).join(p.ever_labels(), "tiers_client", "inner")

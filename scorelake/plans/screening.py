@@ -14,6 +14,7 @@ from scorelake.operators.panel import crm_bridge
 from scorelake.operators.relational import latest_per_key
 from scorelake.operators.ranking import exact_quantiles
 from scorelake.plans.inputs import Panel
+from scorelake.session import checkpoint_dir
 
 NUMERIC = C.PROFILE_NUMBERS
 CATEGORICAL = ["csp_mkt", "secteur_activite", "civilite_client", "prem_produit", "type_client", "dernier_evt"]
@@ -24,8 +25,8 @@ def screening_rows(p: Panel) -> DataFrame:
     its newest profile (latest cutoff, then latest relationship start, then
     smallest CRM key)."""
     prof = latest_per_key(cleaning.typed_profiles(p.raw("customer_profiles")), ["tiers_client"],
-                          [F.col("date_trt_extr").desc_nulls_last(), F.col("date_ent_relation").desc_nulls_last(),
-                           F.col("id_tiers_siebel").asc_nulls_last()])
+                          [("date_trt_extr", True, True), ("date_ent_relation", True, True),
+                           ("id_tiers_siebel", False, True)])
     return prof.join(p.ever_labels(), "tiers_client", "inner")
 
 
@@ -148,12 +149,17 @@ def _lineage_df(spark, lineage):
     return spark.createDataFrame(sorted(lineage.items()), "feature string, source string")
 
 
-def feature_screening(spark: SparkSession, root: str) -> DataFrame:
-    """Test every candidate against the ever label: t test when the
-    feature looks normal (Shapiro-Wilk p > 0.05), Mann-Whitney otherwise,
-    chi-square for categories; keep p < 0.05."""
-    p = Panel(spark, root)
+def _candidates(p: Panel) -> tuple[DataFrame, dict[str, str]]:
+    """Candidates computed once per job (reliable checkpoint), since every
+    test reads them."""
     cand, lineage = build_candidates(p)
+    checkpoint_dir(p.spark)
+    return cand.checkpoint(eager=True), lineage
+
+
+def screen_candidates(spark: SparkSession, p: Panel, cand: DataFrame, lineage: dict) -> DataFrame:
+    """t test when a feature looks normal (Shapiro-Wilk p > 0.05),
+    Mann-Whitney otherwise, chi-square for categories; keep p < 0.05."""
     num_cols = list(lineage)
     long = T.to_long(cand, num_cols)
     keyed = cand.select("tiers_client", F.col("ever_label").alias("label"), F.inline(F.array(*[
@@ -161,39 +167,48 @@ def feature_screening(spark: SparkSession, root: str) -> DataFrame:
     norm = T.normality(keyed, 500, 42).select("feature", "is_normal")
     tt = T.t_test(long).select("feature", F.col("t").alias("t_stat"), F.col("p_value").alias("t_p"))
     mw = T.mann_whitney(long).select("feature", F.col("z").alias("mw_z"), F.col("p_value").alias("mw_p"))
+    normal = F.coalesce(F.col("is_normal"), F.lit(False))
     num = (tt.join(mw, "feature", "full").join(norm, "feature", "left")
            .select("feature", F.lit("numeric").alias("kind"),
-                   F.when(F.coalesce(F.col("is_normal"), F.lit(False)), "t_test").otherwise("mann_whitney").alias("test"),
-                   F.when(F.coalesce(F.col("is_normal"), F.lit(False)), F.col("t_stat")).otherwise(F.col("mw_z")).alias("statistic"),
-                   F.when(F.coalesce(F.col("is_normal"), F.lit(False)), F.col("t_p")).otherwise(F.col("mw_p")).alias("p_value")))
-    cat_rows = screening_rows(p)
-    chi = T.chi_square(T.to_long(cat_rows, CATEGORICAL, cast=None)).select(
+                   F.when(normal, "t_test").otherwise("mann_whitney").alias("test"),
+                   F.when(normal, F.col("t_stat")).otherwise(F.col("mw_z")).alias("statistic"),
+                   F.when(normal, F.col("t_p")).otherwise(F.col("mw_p")).alias("p_value")))
+    chi = T.chi_square(T.to_long(screening_rows(p), CATEGORICAL, cast=None)).select(
         "feature", F.lit("categorical").alias("kind"), F.lit("chi_square").alias("test"),
         F.col("chi2").alias("statistic"), "p_value")
     lin = _lineage_df(spark, {**lineage, **{c: "profile" for c in CATEGORICAL}})
+    # The lineage table has one row per candidate feature.
     allr = num.unionByName(chi).join(F.broadcast(lin), "feature", "left")
     return allr.select("source", "feature", "kind", "test", "statistic", "p_value",
                        F.when(F.col("p_value") < 0.05, 1).otherwise(0).alias("kept"))
 
 
+def feature_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Test every candidate of the six sources against the ever label and
+    keep those with p below 0.05."""
+    p = Panel(spark, root)
+    cand, lineage = _candidates(p)
+    return screen_candidates(spark, p, cand, lineage)
+
+
 def screening_summary(spark: SparkSession, root: str) -> DataFrame:
     """Kept and excluded counts per source, and numeric features ranked by
     absolute point-biserial correlation."""
     p = Panel(spark, root)
-    cand, lineage = build_candidates(p)
-    verdicts = feature_screening(spark, root)
+    cand, lineage = _candidates(p)
+    verdicts = screen_candidates(spark, p, cand, lineage)
     r = T.point_biserial(T.to_long(cand, list(lineage)), fill="median").select("feature", "r")
     j = verdicts.join(r, "feature", "left")
     per_source = Window.partitionBy("source")
     # One row per candidate feature (a few dozen): a global rank is cheap.
     rank = Window.orderBy(F.abs(F.col("r")).desc_nulls_last(), F.col("feature"))
+    neg_log = F.when(F.col("p_value").isNotNull(),
+                     -F.log10(F.when(F.col("p_value") == 0, 1e-10).otherwise(F.col("p_value"))))
     return j.select("source", "feature", "test", "p_value", "kept", F.abs("r").alias("abs_r"),
                     F.row_number().over(rank).alias("rank_no"),
                     F.sum("kept").over(per_source).alias("n_kept_source"),
                     F.sum(1 - F.col("kept")).over(per_source).alias("n_excluded_source"),
-                    F.when(F.col("p_value").isNull(), None).otherwise(
-                        -F.log10(F.when(F.col("p_value") == 0, 1e-10).otherwise(F.col("p_value"))))
-                    .alias("neg_log10_p"))
+                    neg_log.alias("neg_log10_p"))
 
 
 ZERO_FILL_PREFIXES = ("ct_nb", "ct_total", "ct_flag", "ci_", "sv_nb", "sv_flag", "rc_nb", "rc_flag", "di_")
@@ -203,7 +218,7 @@ def screen_after_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Mann-Whitney and point-biserial tests after filling each candidate:
     counts, totals and flags with 0 (absence means none), other measures
     with their median."""
-    cand, lineage = build_candidates(Panel(spark, root))
+    cand, lineage = _candidates(Panel(spark, root))
     cols = list(lineage)
     long = T.to_long(cand, cols)
     zero = [c for c in cols if c.startswith(ZERO_FILL_PREFIXES)]
