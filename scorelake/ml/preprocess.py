@@ -131,3 +131,35 @@ def fit_preprocessor(train: DataFrame, keys: list[str], numeric: list[str], cate
                                                     key=lambda r: r["level_index"])]
     return FittedPreprocessor({"keys": keys, "numeric": numeric, "zero_fill": zero_fill, "caps": caps,
                                "medians": med, "vocab": vocab})
+
+
+def index_and_encode(cols: list[str], handle_invalid: str = "keep"):
+    """MLlib stages: frequency-ordered ``StringIndexer`` per column and a
+    sparse ``OneHotEncoder`` whose last slot takes unseen levels."""
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer
+    idx = StringIndexer(inputCols=cols, outputCols=[c + "_idx" for c in cols],
+                        stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
+    enc = OneHotEncoder(inputCols=[c + "_idx" for c in cols], outputCols=[c + "_vec" for c in cols],
+                        dropLast=False, handleInvalid=handle_invalid)
+    return [idx, enc]
+
+
+def coerce_numeric(df: DataFrame, cols: list[str], zero_if_unparsable: list[str] | None = None) -> DataFrame:
+    """Cast features to float (single precision, as model matrices are
+    stored); listed columns that do not parse become 0."""
+    zero = set(zero_if_unparsable or [])
+    out = []
+    for c in df.columns:
+        if c in cols:
+            x = F.col(c).try_cast("float")
+            out.append((F.coalesce(x, F.lit(0.0).cast("float")) if c in zero else x).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def standardize_columns(df: DataFrame, stats: dict) -> DataFrame:
+    """(x - mean) / scale with statistics from :func:`mean_std`; NULL stays
+    NULL and a zero deviation divides by 1."""
+    return df.select(*[((F.col(c) - F.lit(stats[c]["mean"])) / F.lit(stats[c]["scale"])).alias(c)
+                       if c in stats else F.col(c) for c in df.columns])

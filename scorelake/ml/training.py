@@ -73,6 +73,17 @@ def prepare(matrix: DataFrame, numeric: list[str], categorical: list[str], zero_
     return ModelData(out, prep, max(ratio, 1), lineage)
 
 
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_rows(df: DataFrame) -> DataFrame:
+    """Training rows in partitions of about a million rows.  Boosting runs
+    several small jobs per tree level, so many tiny partitions only add
+    scheduling latency; large inputs keep one partition per million rows."""
+    n = df.count()
+    return df.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+
+
 def with_weight(df: DataFrame, positive_weight: float, negative_weight: float = 1.0) -> DataFrame:
     return df.withColumn("weight", F.when(F.col("label") == 1, F.lit(float(positive_weight)))
                          .otherwise(F.lit(float(negative_weight))))
@@ -84,7 +95,7 @@ def gbt(preset: str | dict, ratio: int, seed: int = 42, **over) -> tuple[GBTClas
     est = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
                         maxIter=int(p["rounds"]), maxDepth=int(p["depth"]), stepSize=float(p["step"]),
                         subsamplingRate=float(p["rows"]), featureSubsetStrategy=str(p["cols"]) if p["cols"] != 1.0 else "all",
-                        seed=seed, maxBins=64, cacheNodeIds=True, checkpointInterval=10,
+                        seed=seed, maxBins=64, cacheNodeIds=False, checkpointInterval=50,
                         minInfoGain=float(p.get("min_gain", 0.0)),
                         minInstancesPerNode=int(p.get("min_rows", 1)))
     w = p["weight"](ratio) if callable(p["weight"]) else float(p["weight"])
@@ -94,7 +105,7 @@ def gbt(preset: str | dict, ratio: int, seed: int = 42, **over) -> tuple[GBTClas
 def fit_boosted(data: ModelData, preset: str | dict = "final", seed: int = 42, **over):
     """Fit weighted boosted trees on the training months."""
     est, w = gbt(preset, data.ratio, seed, **over)
-    train = with_weight(data.split("train").filter(F.col("label").isNotNull()), w)
+    train = with_weight(training_rows(data.split("train").filter(F.col("label").isNotNull())), w)
     return est.fit(train), w
 
 

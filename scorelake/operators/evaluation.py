@@ -186,3 +186,18 @@ def overfit_verdict(gap):
     """'none' under 0.03, 'slight' under 0.05, else 'overfit'; NULL gap NULL."""
     return (F.when(gap.isNull(), F.lit(None).cast("string")).when(gap < 0.03, "none")
             .when(gap < 0.05, "slight").otherwise("overfit"))
+
+
+def leaderboard_from_runs(runs: DataFrame, baseline: str) -> DataFrame:
+    """Latest run per model from the run table: test AUC, recall, gap, the
+    AUC gain over ``baseline`` and a rank by test AUC."""
+    from scorelake.operators.relational import latest_per_key
+    latest = latest_per_key(runs, ["model_name"], [("logged_at", True, True), ("run_id", False, True)])
+    base_rows = latest.filter(F.col("model_name") == baseline).select("test_auc").collect()
+    base = base_rows[0]["test_auc"] if base_rows else None
+    from pyspark.sql import Window
+    # One row per model name.
+    w = Window.orderBy(F.col("test_auc").desc_nulls_last(), F.col("model_name"))
+    return latest.select("model_name", "test_auc", "recall", "gap",
+                         (F.col("test_auc") - F.lit(base).cast("double")).alias("gain"),
+                         F.row_number().over(w).alias("rank_no"))

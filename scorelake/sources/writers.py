@@ -42,3 +42,14 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     text) and the original column order."""
     parquet_write(df, path, partition_by=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def publish_layers(views: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None,
+                   database: str | None = None) -> None:
+    """Expose cleaned and feature layers as temporary views and store the
+    mart-like outputs as managed tables (overwritten)."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    for name, df in (tables or {}).items():
+        full = f"{database}.{name}" if database else name
+        df.write.mode("overwrite").saveAsTable(full)
