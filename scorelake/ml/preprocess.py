@@ -9,7 +9,6 @@ The fitted state is saved as JSON beside the model.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -20,6 +19,16 @@ from scorelake.operators.ranking import exact_quantiles
 UNKNOWN = "INCONNU"
 
 
+def save_json(spark, obj, path: str) -> None:
+    """Write a small JSON document as a one-line text dataset."""
+    spark.createDataFrame([(json.dumps(obj, sort_keys=True),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(path)
+
+
+def load_json(spark, path: str):
+    return json.loads("".join(r[0] for r in spark.read.text(path).collect()))
+
+
 def winsor_caps(df: DataFrame, cols: list[str], q: float = 0.99) -> dict:
     """Exact linearly interpolated upper caps per column."""
     long = long_form(df, cols)
@@ -101,15 +110,14 @@ class FittedPreprocessor:
             cols.append(F.when(lv.isin(list(levels)), 0.0).otherwise(1.0).alias(f"{c}=<unseen>"))
         return df.select(*keep, *cols)
 
-    def save(self, path: str) -> None:
-        os.makedirs(path, exist_ok=True)
-        with open(os.path.join(path, "preprocessor.json"), "w") as f:
-            json.dump(self.state, f)
+    def save(self, spark, path: str) -> None:
+        """Store the fitted state (a small JSON document) with Spark, so the
+        path may be on any file system the cluster shares."""
+        save_json(spark, self.state, path)
 
     @staticmethod
-    def load(path: str) -> "FittedPreprocessor":
-        with open(os.path.join(path, "preprocessor.json")) as f:
-            return FittedPreprocessor(json.load(f))
+    def load(spark, path: str) -> "FittedPreprocessor":
+        return FittedPreprocessor(load_json(spark, path))
 
 
 def fit_preprocessor(train: DataFrame, keys: list[str], numeric: list[str], categorical: list[str],

@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorelake import config as C
-from scorelake.ml.preprocess import FittedPreprocessor, fit_preprocessor
+from scorelake.ml.preprocess import FittedPreprocessor, fit_preprocessor, load_json, save_json
 from scorelake.operators.evaluation import roc_auc
 
 KEYS = ["tiers_client", "periode_trt"]
@@ -148,16 +148,21 @@ def fit_forest(data: ModelData, trees: int = 100, depth: int = 10, seed: int = 4
     return rf.fit(train)
 
 
-def save_model(model, prep: FittedPreprocessor, path: str, meta: dict | None = None) -> None:
+def save_model(spark, model, prep: FittedPreprocessor, path: str, meta: dict | None = None) -> None:
     """Persist the fitted model, its preprocessing and metadata."""
     PipelineModel(stages=[model]).write().overwrite().save(os.path.join(path, "model"))
-    prep.save(os.path.join(path, "preprocessing"))
-    with open(os.path.join(path, "meta.json"), "w") as f:
-        json.dump(meta or {}, f)
+    prep.save(spark, os.path.join(path, "preprocessing"))
+    save_json(spark, dict(meta or {}, stage=f"0_{model.uid}"), os.path.join(path, "meta"))
 
 
-def load_model(path: str) -> tuple[PipelineModel, FittedPreprocessor]:
-    return PipelineModel.load(os.path.join(path, "model")), FittedPreprocessor.load(os.path.join(path, "preprocessing"))
+def load_model(spark, path: str) -> tuple[PipelineModel, FittedPreprocessor]:
+    return (PipelineModel.load(os.path.join(path, "model")),
+            FittedPreprocessor.load(spark, os.path.join(path, "preprocessing")))
+
+
+def model_stage_path(spark, path: str) -> str:
+    """Folder of the stored tree model (node table and tree weights)."""
+    return os.path.join(path, "model", "stages", load_json(spark, os.path.join(path, "meta"))["stage"])
 
 
 def random_settings(trials: int, seed: int = 42) -> list[dict]:

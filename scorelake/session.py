@@ -69,16 +69,23 @@ _SHIPPED: set = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas UDFs,
-    applyInPandas).  The package is zipped once per application into the
-    shared work folder and added with ``addPyFile``; when executors already
-    have it installed this is harmless."""
+    applyInPandas, mapInPandas) when the work folder is on a local file
+    system, as in single-machine runs: the package is zipped once per
+    application into the work folder and added with ``addPyFile``.  On a
+    cluster the package is expected to be installed on the executors (or
+    passed with ``--py-files``)."""
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    folder = checkpoint_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        _SHIPPED.add(key)
+        return
     import zipfile
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target_dir = work_path(spark, "pylib", key)
+    target_dir = os.path.join(local, "pylib", key)
     os.makedirs(target_dir, exist_ok=True)
     target = os.path.join(target_dir, "scorelake.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
