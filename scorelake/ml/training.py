@@ -13,11 +13,11 @@ import math
 import os
 import random
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from scorelake import config as C
 from scorelake.ml.preprocess import FittedPreprocessor, fit_preprocessor, load_json, save_json
