@@ -188,7 +188,8 @@ def fit_all(jobs, parallelism: int = 8) -> list:
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
+        futures = [pool.submit(est.fit, df) for est, df in jobs]
+        return [f.result() for f in futures]
 
 
 def fingerprint(*parts) -> str:

@@ -9,7 +9,7 @@ from scorelake import config as C
 from scorelake.functions.dates import elapsed_days, whole_years
 from scorelake.functions.mathx import safe_ratio
 from scorelake.functions.text import keyword_match, recode
-from scorelake.operators.relational import group_mode, latest_per_key
+from scorelake.operators.relational import group_modes, latest_per_key
 
 KEYS = ["tiers_client", "periode_trt"]
 
@@ -107,16 +107,15 @@ def contract_measures() -> list[Column]:
     ]
 
 
+MODE_COLUMNS = {"canal_prov": "canal_prov_principal", "code_reseau": "code_reseau_principal",
+                "type_bien": "type_bien_principal"}
+
+
 def contract_modes(contracts: DataFrame) -> DataFrame:
     """Most frequent acquisition channel, dealer network and asset type per
     customer and period (ties to the smallest value, NULL and blank
-    ignored)."""
-    base = contracts.select(*KEYS).distinct()
-    out = base
-    for c, alias in [("canal_prov", "canal_prov_principal"), ("code_reseau", "code_reseau_principal"),
-                     ("type_bien", "type_bien_principal")]:
-        out = out.join(group_mode(contracts, KEYS, c, alias), KEYS, "left")
-    return out
+    ignored), for all three columns in one pass."""
+    return group_modes(contracts, KEYS, MODE_COLUMNS)
 
 
 def contract_features(contracts: DataFrame, with_modes: bool = True) -> DataFrame:

@@ -14,6 +14,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from scorelake.operators.relational import materialized
+
 # Target rows per bucket, upper bound on buckets, and sample rows per bucket.
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
@@ -67,6 +69,10 @@ def prefix_sums(df: DataFrame, keys: list[Column], values: dict[str, Column],
     """
     groups = list(groups or [])
     order_keys = [F.col(g) for g in groups] + list(keys)
+    if n is None:
+        # The count, the sample and the bucket totals all read the input:
+        # compute it once.
+        df = materialized(df)
     bexpr, nb = bucket_expression(df, order_keys, n=n)
     vnames = list(values)
     d = df.withColumn("__b", bexpr)
@@ -114,12 +120,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
     """
     groups = list(groups or [])
     v = F.col(value)
-    counts = (df.filter(v.isNotNull()).groupBy(*groups, value)
-              .agg(F.count(F.lit(1)).alias("__c")))
+    counts = materialized(df.filter(v.isNotNull()).groupBy(*groups, value)
+                          .agg(F.count(F.lit(1)).alias("__c")))
     totals = counts.groupBy(*groups).agg(F.sum("__c").alias("__n")).collect()
     if not totals:
         return _empty_quantiles(df, groups, value, probs)
-    cum = prefix_sums(counts, [v], {"c": F.col("__c")}, groups=groups)
+    cum = prefix_sums(counts, [v], {"c": F.col("__c")}, groups=groups, n=counts.count())
     # Per group: an array of (p, position, which end, weight) targets.
     target_expr = None
     for row in totals:

@@ -7,6 +7,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder.  Used where a job runs several actions
+    over the same (usually already aggregated) input."""
+    from scorelake.session import checkpoint_dir
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def attach_features(spine: DataFrame, tables: list[tuple[DataFrame, list[str]]]) -> DataFrame:
     """Left equi-join feature tables onto the spine.  Each feature table must
     be unique on its join keys, so the spine's row count is preserved."""
@@ -120,6 +129,22 @@ def group_mode(df: DataFrame, keys: list[str], col: str, alias: str | None = Non
     return best.select(*keys, F.col("__b.v").alias(alias or col))
 
 
+def group_modes(df: DataFrame, keys: list[str], cols: dict[str, str]) -> DataFrame:
+    """Modes of several columns at once (``cols`` maps column to output
+    name): rows are unpivoted to (column, value), counted, reduced to the
+    best value per column (NULL and blank rank last) and pivoted back, so all
+    modes share two partial aggregations and every key with a row is kept."""
+    names = list(cols)
+    long = df.select(*keys, F.inline(F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).cast("string").alias("__v"))
+                                               for c in names])))
+    v = F.when(F.col("__v") != "", F.col("__v"))
+    counts = long.groupBy(*keys, "__col", v.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+    best = counts.groupBy(*keys, "__col").agg(F.min(F.struct(
+        F.col("__v").isNull().alias("missing"), (-F.col("__n")).alias("n"), F.col("__v").alias("v"))).alias("__b"))
+    return best.groupBy(*keys).agg(*[F.max(F.when(F.col("__col") == c, F.col("__b.v"))).alias(cols[c])
+                                     for c in names])
+
+
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

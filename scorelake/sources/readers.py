@@ -20,10 +20,23 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one raw extract with its declared all-text schema.
 
     Only the columns a job selects are read (Parquet column pruning) and
-    filters reach the scan.
+    filters reach the scan.  Every value is text that jobs parse, so an
+    extract that arrives as fewer splittable pieces than the cluster has
+    cores is spread round-robin first; projections and filters still run
+    below that exchange, and large extracts are read as they are.
     """
     ensure_utc(spark)
-    return spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
+    df = spark.read.schema(raw_schema(table)).parquet(table_path(root, table))
+    return balanced(df)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame over the default parallelism when its input
+    yields fewer partitions (a single large row group, say)."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def parquet_read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
