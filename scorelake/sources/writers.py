@@ -12,6 +12,11 @@ def parquet_write(df: DataFrame, path: str, partition_by: list[str] | None = Non
     With ``dynamic_partitions`` only the partitions present in ``df`` are
     replaced; the others stay untouched.
     """
+    if partition_by:
+        # Adaptive rebalancing: output partitions sized to the data, rows of
+        # one partition value kept together (one file per value when small,
+        # split evenly when large).
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
