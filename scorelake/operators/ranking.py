@@ -134,10 +134,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
         for p in probs:
             pos = (total - 1) * p
             lo, hi = math.floor(pos), math.ceil(pos)
-            items.append(F.struct(F.lit(float(p)).alias("p"), F.lit(lo).cast("long").alias("pos"),
-                                  F.lit(1.0 - (pos - lo)).alias("w")))
-            items.append(F.struct(F.lit(float(p)).alias("p"), F.lit(hi).cast("long").alias("pos"),
-                                  F.lit(pos - lo).alias("w")))
+            for end, at in ((0, lo), (1, hi)):
+                items.append(F.struct(F.lit(float(p)).alias("p"), F.lit(at).cast("long").alias("pos"),
+                                      F.lit(end).alias("end"), F.lit(float(pos - lo)).alias("frac")))
         arr = F.array(*items)
         if not groups:
             target_expr = arr
@@ -151,8 +150,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float],
     hits = cum.select(*groups, v.cast("double").alias("__v"),
                       F.explode(F.filter(target_expr, lambda t: (t["pos"] >= start)
                                          & (t["pos"] < F.col("cum_c")))).alias("__t"))
-    return (hits.groupBy(*groups, F.col("__t.p").alias("p"))
-            .agg(F.sum(F.col("__v") * F.col("__t.w")).alias("q")))
+    # lo + (hi - lo) * frac: exact when both neighbours are equal.
+    agg = hits.groupBy(*groups, F.col("__t.p").alias("p")).agg(
+        F.max(F.when(F.col("__t.end") == 0, F.col("__v"))).alias("__lo"),
+        F.max(F.when(F.col("__t.end") == 1, F.col("__v"))).alias("__hi"),
+        F.max(F.col("__t.frac")).alias("__f"))
+    return agg.select(*groups, "p", (F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col("__f")).alias("q"))
 
 
 def _empty_quantiles(df, groups, value, probs):

@@ -94,9 +94,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[tuple[str, bool,
         nul = F.col(name).isNull() if nulls_last else F.col(name).isNotNull()
         sort_cols += [nul.alias(f"__n{i}"), k.alias(f"__k{i}")]
     values = [c for c in df.columns if c not in keys]
-    packed = F.struct(*sort_cols, *[F.col(c).alias(c) for c in values])
+    # Remaining columns break ties, ascending with NULLs last.
+    tie = [x for i, c in enumerate(values) for x in (F.col(c).isNull().alias(f"__t{i}"), F.col(c).alias(f"__v{i}"))]
+    packed = F.struct(*sort_cols, *tie)
     best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    return best.select(*keys, *[F.col("__best")[c].alias(c) for c in values]).select(*df.columns)
+    return best.select(*keys, *[F.col("__best")[f"__v{i}"].alias(c) for i, c in enumerate(values)]).select(*df.columns)
 
 
 def _latest_per_key_window(df, keys, order):
