@@ -69,3 +69,15 @@ def test_group_mode_ties_to_smallest(spark):
                                "k string, v string")
     got = {r["k"]: r["v"] for r in group_mode(df, ["k"], "v").collect()}
     assert got == {"a": "X", "b": "Z"}
+
+
+def test_interpolated_edge_between_equal_values_is_exact(spark):
+    # 0.6667 * 0.7 + 0.6667 * 0.3 is not 0.6667 in floating point; the edge
+    # must be, or tied scores would land in different deciles.
+    vals = [0.1] * 3 + [0.6667] * 7 + [0.9] * 3
+    df = spark.createDataFrame([(v,) for v in vals], "s double")
+    edges = ranking.quantile_values(df, "s", [i / 10 for i in range(1, 10)])
+    assert all(e in (0.1, 0.6667, 0.9) or 0.1 < e < 0.9 for e in edges)
+    assert edges[4] == 0.6667
+    bins = {r[0] for r in df.filter("s = 0.6667").select(ranking.bin_by_edges(F.col("s"), edges)).collect()}
+    assert len(bins) == 1
