@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from scorelake.functions import (calendar_days, elapsed_days, keyword_match, parse_int, parse_number,
                                  parse_timestamp, recode, whole_years)
 

@@ -1,9 +1,5 @@
 """Properties of the panel jobs on small hand-built inputs."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from scorelake.operators import cleaning, panel
 from scorelake.operators.contacts import contact_features
 from scorelake.sources.schemas import RAW_COLUMNS
@@ -16,6 +12,7 @@ def _raw(spark, table, rows):
 
 
 def _spine(spark):
+    # Made-up label rows: repeats, a padded flag, a blank cutoff and a NULL key.
     return panel.spine(_raw(spark, "subscription_flags", [
         {"tiers_client": "0001", "periode_trt": "022025", "date_trt_extr": "01FEB2025:02:00:00", "flag_transfo": "0"},
         {"tiers_client": "0001", "periode_trt": "022025", "date_trt_extr": "01FEB2025:02:00:00", "flag_transfo": " 1 "},
@@ -25,6 +22,7 @@ def _spine(spark):
 
 
 def _contacts(spark, extra=()):
+    # Made-up contact rows with junk counters ('NaN', decimal comma).
     rows = [
         {"id_tier": "0001", "periode_j": "10JAN2025:00:00:00", "flag": "Sms ", "rtc": "A", "nb_sms_recu_j": "2"},
         {"id_tier": "0001", "periode_j": "10JAN2025:00:00:00", "flag": "voice", "rtc": None, "nb_sms_recu_j": "NaN"},
