@@ -25,18 +25,20 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if hasattr(v, "is_integer") and not isinstance(v, (int, bool)):
-        return round(float(v), 6)
+        return float(v)
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def assert_same(spark_rows, duck_rows, rel=1e-6):
