@@ -17,4 +17,12 @@ Layout:
 * ``streaming``  incremental jobs over append-only extracts
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to Python workers by value, so executors need
+# no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
