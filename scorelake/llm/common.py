@@ -95,18 +95,18 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
                + (end - start).astype(np.uint64))
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of all words of a run of texts (A-Z lower-cased, split at
-    ASCII white space), and each text's first word's index, with the total last."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints of all words of a run of texts (A-Z lower-cased, split at the
+    bytes ``between``), and each text's first word's index, with the total last."""
     n = len(data)
     solid = np.zeros(n + 2, bool)
-    solid[1:-1] = ~_SPACE[data]
+    solid[1:-1] = ~between[data]
     starts, ends = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     edges = offsets[(offsets > 0) & (offsets < n)]
     starts[edges] |= solid[1:-1][edges]
