@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorelake.llm.common import mix, read_table, text_runs, word_hashes
@@ -29,13 +30,13 @@ BLOCK = 32
 # An index covers items of so many characters; more items make more indexes.
 INDEX_CHARS = 20_000_000
 
-# Words are runs of ASCII letters and digits and of all non-ASCII characters.
+# Words are lower-cased runs of ASCII letters and digits and of non-ASCII characters.
 BETWEEN = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 
 
 def _words(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    return word_hashes(data, np.array([0, len(data)]), BETWEEN)[0]
+    runs = text_runs(pc.utf8_lower(pa.array([text])))
+    return word_hashes(*next(runs)[1:], BETWEEN)[0]
 
 
 def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
@@ -176,7 +177,7 @@ def _searcher(shared):
         index = shared.value
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
-            for at, data, offsets in text_runs(batch.column("text")):
+            for at, data, offsets in text_runs(pc.utf8_lower(batch.column("text"))):
                 words, first = word_hashes(data, offsets, BETWEEN)
                 if len(words) < 2 or not len(index.terms):
                     continue
