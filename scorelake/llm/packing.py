@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-import zlib
 from collections import deque
 
 import numpy as np
@@ -23,7 +22,7 @@ from scorelake.llm.common import read_table
 CAPACITY = 2048
 OPEN_BINS = 8192
 # Pieces that wait to be placed longest first, which leaves the fewest gaps.
-RUN = 8192
+RUN = 4096
 # How the byte-level vocabulary cuts text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -77,8 +76,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
                    open_bins: int = OPEN_BINS) -> DataFrame:
     """Tokenise documents (id, text), end each with id 0 and pack them.
 
-    Returns a row per piece: (id, piece, start, length, ids_crc32, sequence_id,
-    offset).  Only documents above ``capacity`` are cut, the odd rest first.  NULL
+    Returns a row per piece: (id, piece, start, length, ids, sequence_id, offset), ids as
+    little-endian unsigned 32-bit numbers.  Only documents above ``capacity`` are cut, the odd rest first.  NULL
     and empty texts are the end mark alone.  Every input partition is packed on its
     own, without a shuffle; what it keeps is bounded by one batch of texts,
     ``open_bins`` and ``RUN`` pieces, and a repeated task gives the same bins.
@@ -104,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
                 start, end = 0, len(ids) % capacity or capacity
                 piece = 0
                 while start < len(ids):
-                    waiting.append((doc, piece, start, end - start, zlib.crc32(ids[start:end])))
+                    waiting.append((doc, piece, start, end - start, ids[start:end].tobytes()))
                     start, end, piece = end, end + capacity, piece + 1
                 if len(waiting) >= RUN:
                     yield placed()
@@ -112,12 +111,14 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
             yield placed()
 
     schema = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                        ("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
+                        ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
     return docs.select("id", "text").mapInArrow(
-        pack, "id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        pack, "id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
+    """All documents packed into sequences of 2,048 tokens, with a checksum of each
+    piece's ids."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").alias("id"), "text")
-    return pack_documents(docs).withColumnRenamed("id", "doc_id")
+    return pack_documents(docs).select(F.col("id").alias("doc_id"), "piece", "start", "length",
+                                       F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
