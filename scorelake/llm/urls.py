@@ -90,8 +90,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     tried = (scored.where("ruled is not null and pmod(xxhash64(url), 5) = 0").groupBy("score")
              .agg(F.count_if(F.col("ruled") == "allow").alias("allow"), F.count_if(F.col("ruled") == "block").alias("block")))
     below, whole = Window.orderBy("score"), Window.partitionBy()
-    errors = F.sum("allow").over(below) / F.sum("allow").over(whole) - F.sum("block").over(below) / F.sum("block").over(whole)
-    best = tried.withColumn("error", F.try_add(errors, F.lit(0.0))).where("error is not null").orderBy("error", "score").first()
+    share = lambda kind: F.try_divide(F.sum(kind).over(below), F.sum(kind).over(whole))
+    best = (tried.withColumn("error", share("allow") - share("block")).where("error is not null")
+            .orderBy("error", "score").first())
     blocked = F.col("score") <= best["score"] if best else F.lit(False)
     return scored.select("page_id", "host", "path", "rule", F.coalesce(
         "ruled", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "score")
