@@ -19,16 +19,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import join_ids, prefix_sums, read_table, span_hashes, stored, text_runs
+from scorelake.llm.common import bound_batches, join_ids, mix, prefix_sums, read_table, span_hashes, stored, text_runs
 
 LENGTH, SEED = 200, 110
 # Windows handled at once; their places take this many bits.
 PLACE_BITS = 22
+TOGETHER = 250_000
 
-ENTRY = "id long, start int, count int, seed long, whole long"
-MARKED = ENTRY + ", same boolean, alike boolean"
+# same: another entry covers the same bytes; spare: an entry kept in order stands for it.
+ENTRY = "id long, start int, count int, seed long, whole long, same boolean, spare boolean"
+MARKED = ENTRY + ", alike boolean"
 
 
 def chosen_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -60,9 +63,30 @@ def chosen_suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _rows(ids: np.ndarray, start, count, seed, whole) -> pa.RecordBatch:
+    """Entries as rows; those that cover the same bytes find each other here already."""
+    key = mix(seed) + whole
+    order = np.argsort(key, kind="stable")
+    again = key[order][1:] == key[order][:-1]
+    same, spare = np.zeros((2, len(key)), bool)
+    spare[order[1:]] = again
+    same[order] = np.r_[False, again] | np.r_[again, False]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)),
-         pa.array(seed.view(np.int64)), pa.array(whole.view(np.int64))], ["id", "start", "count", "seed", "whole"])
+        [pa.array(ids), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(seed.view(np.int64)),
+         pa.array(whole.view(np.int64)), pa.array(same), pa.array(spare)],
+        ["id", "start", "count", "seed", "whole", "same", "spare"])
+
+
+def _gathered(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    """Entries as rows, at least ``TOGETHER`` at once while there are so many."""
+    held: list[tuple] = []
+    for columns in found:
+        if len(columns[0]):
+            held.append(columns)
+        if sum(len(c[0]) for c in held) >= TOGETHER:
+            yield _rows(*map(np.concatenate, zip(*held)))
+            held = []
+    if held:
+        yield _rows(*map(np.concatenate, zip(*held)))
 
 
 def suffixes(docs: DataFrame) -> DataFrame:
@@ -70,15 +94,17 @@ def suffixes(docs: DataFrame) -> DataFrame:
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            for at, data, offsets in text_runs(batch.column("text")):
-                text, *rest = chosen_suffixes(data, offsets)
-                yield _rows(ids[at + text], *rest) if len(text) else _rows(ids[:0], *(np.empty(0, np.uint64),) * 4)
-    return docs.select("id", "text").mapInArrow(take, ENTRY)
+            yield from _gathered((ids[at + text], *rest) for at, data, offsets in text_runs(batch.column("text"))
+                                 for text, *rest in [chosen_suffixes(data, offsets)])
+    return bound_batches(docs).select("id", "text").mapInArrow(take, ENTRY)
 
 
 def in_order(entries: DataFrame) -> DataFrame:
-    """Sort entries and compare neighbours.  ``same``: another entry covers the same
-    bytes; ``alike``: a neighbour has the seed but covers others."""
+    """Sort entries and compare neighbours: sets ``same`` and ``spare``, and ``alike``
+    where a neighbour has the seed but covers other bytes.
+
+    Spare entries are settled.  They come along spread evenly, outside the order, so
+    that a passage in very many documents does not meet in one task."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         before = (False, False)  # how the held entry compares with the one before it
@@ -87,18 +113,22 @@ def in_order(entries: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             seed, whole = batch.column("seed").to_numpy(), batch.column("whole").to_numpy()
-            near, equal = seed[1:] == seed[:-1], whole[1:] == whole[:-1]
+            placed = ~batch.column("spare").to_numpy(zero_copy_only=False)
+            near, equal = (seed[1:] == seed[:-1]) & placed[:-1] & placed[1:], whole[1:] == whole[:-1]
             same, other = np.r_[before[0], near & equal], np.r_[before[1], near & ~equal]
-            yield marked(batch.slice(0, len(batch) - 1), same[:-1] | same[1:], other[:-1] | other[1:])
+            yield marked(batch.slice(0, len(batch) - 1), same[:-1], same[:-1] | same[1:], other[:-1] | other[1:])
             held, before = batch.slice(len(batch) - 1), (bool(same[-1]), bool(other[-1]))
         if held is not None:
-            yield marked(held, np.array(before[:1]), np.array(before[1:]))
+            yield marked(held, np.array(before[:1]), np.array(before[:1]), np.array(before[1:]))
 
-    def marked(batch: pa.RecordBatch, same: np.ndarray, alike: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(same), pa.array(alike)],
-                                          [*batch.schema.names, "same", "alike"])
+    def marked(batch: pa.RecordBatch, after: np.ndarray, same: np.ndarray, alike: np.ndarray) -> pa.RecordBatch:
+        columns = {name: batch.column(name) for name in batch.schema.names}
+        columns["same"] = pc.or_(columns["same"], pa.array(same))
+        columns["spare"] = pc.or_(columns["spare"], pa.array(after))
+        return pa.RecordBatch.from_pydict(columns | {"alike": pa.array(alike)})
 
-    return entries.repartition("seed").sortWithinPartitions("seed", "whole").mapInArrow(scan, MARKED)
+    return (entries.repartition(F.when(F.col("spare"), F.xxhash64("id", "start")).otherwise(F.col("seed")))
+            .sortWithinPartitions("spare", "seed", "whole").mapInArrow(scan, MARKED))
 
 
 class SuffixArrays:
@@ -111,7 +141,7 @@ class SuffixArrays:
         """Index a batch of documents (id, text); ids must be new."""
         array, level = stored(in_order(suffixes(docs)), "suffixes"), 0
         while level < len(self.levels) and self.levels[level] is not None:
-            array = stored(in_order(self.levels[level].union(array).drop("same", "alike")), "suffixes")
+            array = stored(in_order(self.levels[level].union(array).drop("alike")), "suffixes")
             self.levels[level] = None
             level += 1
         self.levels += [None] * (level + 1 - len(self.levels))
@@ -121,7 +151,7 @@ class SuffixArrays:
         """One array of all that is indexed."""
         left = [level for level in self.levels if level is not None]
         while len(left) > 1:
-            left[:2] = [stored(in_order(left[0].union(left[1]).drop("same", "alike")), "suffixes")]
+            left[:2] = [stored(in_order(left[0].union(left[1]).drop("alike")), "suffixes")]
         return left[0]
 
 
@@ -135,15 +165,18 @@ def repeated_spans(docs: DataFrame, index: SuffixArrays) -> DataFrame:
     unsure = stored(array.where("alike").groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs")), "unsure")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def each(doc: int, runs: pa.Array, text: str) -> tuple:
+            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+            sums = prefix_sums(data)
+            first, count = runs.field("start").to_numpy(), runs.field("count").to_numpy().astype(np.int64)
+            start = np.unique(np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum()))
+            half = start + LENGTH // 2
+            return (np.full(len(start), doc), start, np.ones(len(start)), span_hashes(sums, start, half),
+                    span_hashes(sums, half, start + LENGTH))
+
         for batch in batches:
-            for doc, runs, text in zip(batch.column("id").to_pylist(), batch.column("runs"), batch.column("text")):
-                data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
-                sums, runs = prefix_sums(data), runs.values
-                first, count = runs.field("start").to_numpy(), runs.field("count").to_numpy().astype(np.int64)
-                start = np.unique(np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum()))
-                half = start + LENGTH // 2
-                yield _rows(np.full(len(start), doc), start, np.ones(len(start)), span_hashes(sums, start, half),
-                            span_hashes(sums, half, start + LENGTH))
+            yield from _gathered(each(doc, runs.values, text.as_py()) for doc, runs, text in
+                                 zip(batch.column("id").to_pylist(), batch.column("runs"), batch.column("text")))
 
     single = in_order(join_ids(docs, unsure, "id").select("id", "runs", "text").mapInArrow(windows, ENTRY))
     marks = array.where("same").union(single.where("same")).groupBy("id").agg(
