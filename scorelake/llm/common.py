@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 
@@ -17,6 +18,17 @@ from scorelake.session import work_path
 CHUNK_BYTES = 1 << 20
 
 
+# Bytes of text that go to a Python worker at once, whatever the number of rows.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(df: DataFrame) -> DataFrame:
+    """Let the session cut Arrow batches by size too, so that a run of long texts
+    doesn't fill an executor's memory; returns ``df``."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -68,6 +80,7 @@ _POWERS: dict[int, np.ndarray] = {}
 def _powers(base: int, n: int) -> np.ndarray:
     have = _POWERS.get(base)
     if have is None or len(have) < n:
+        gc.collect()  # a worker's earlier tasks left tables of their own, in reference cycles
         steps = np.full(max(n, 2 * CHUNK_BYTES), base, np.uint64)
         steps[0] = 1
         have = np.cumprod(steps, dtype=np.uint64)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import mix, read_table, text_runs, word_hashes
+from scorelake.llm.common import bound_batches, mix, read_table, text_runs, word_hashes
 
 # Items are indexed in parts of so many words; passages are twice as long and start
 # every PART words, so that some passage holds the whole of any part.
@@ -158,6 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     The items go to every task, in indexes of ``INDEX_CHARS`` characters that search
     the documents one after the other, however many items there are.
     """
+    bound_batches(docs)
     known = benchmark.where("text is not null and item_id is not null")
     chars = known.agg(F.sum(F.length("text"))).first()[0] or 0
     count = math.ceil(chars / INDEX_CHARS)

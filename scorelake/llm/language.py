@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from scorelake.llm.common import read_table
+from scorelake.llm.common import bound_batches, read_table
 
 UNKNOWN = "und"
 PROFILE = 400
 CHUNK_CHARS = 1 << 18
+# Counts of so many texts are held before they are added up.
+MERGED_TEXTS = 200
 
 
 def _letters() -> np.ndarray:
@@ -37,9 +39,7 @@ def text_grams(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         three = (codes[:-2] << np.uint64(42)) | two[1:]
         parts.append(np.unique(np.concatenate([codes[codes > 0], two[two > 0], three[codes[1:-1] > 0]]),
                                return_counts=True))
-    if len(parts) == 1:
-        return parts[0]
-    return merged(parts)
+    return parts[0] if len(parts) == 1 else merged(parts)
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -56,16 +56,18 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = np.unpackbits(packed).astype(bool)
         for batch in batches:
-            lang = batch.column("lang").to_pylist()
             by_lang: dict[str, list] = {}
-            for name, text in zip(lang, batch.column("text")):
-                by_lang.setdefault(name, []).append(text_grams(text.as_py() or "", letters))
+            for name, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                found = by_lang.setdefault(name, [])
+                found.append(text_grams(text.as_py(), letters))
+                if len(found) == MERGED_TEXTS:
+                    found[:] = [merged(found)]
             for name, found in by_lang.items():
                 grams, n = merged(found)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams)), pa.array(grams.view(np.int64)),
                                                   pa.array(n)], ["lang", "gram", "n"])
 
-    counted = (docs.where("lang is not null and text is not null").select("lang", "text")
+    counted = (bound_batches(docs).where("lang is not null and text is not null").select("lang", "text")
                .mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     return counted.withColumn("place", F.row_number().over(order) - 1).where(F.col("place") < size).drop("n")
@@ -110,7 +112,7 @@ def identify(docs: DataFrame, profiles: DataFrame, size: int = PROFILE) -> DataF
             yield pa.RecordBatch.from_arrays([*kept, pa.array(said, pa.string()), pa.array(scores, pa.float64())],
                                              [*batch.schema.names, "lang_pred", "score"])
 
-    taken = docs.drop("lang_pred", "score")
+    taken = bound_batches(docs).drop("lang_pred", "score")
     return taken.mapInArrow(judge, taken.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema)
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
-from scorelake.llm.common import read_table
+from scorelake.llm.common import bound_batches, read_table
 
 # Public notices and license texts, by SPDX name.
 TEMPLATES = {
@@ -128,7 +128,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                              ["doc_id", "start", "end", "license", "saved", "differences"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return bound_batches(docs).select("doc_id", "text").mapInArrow(
         scan, "doc_id long, start long, end long, license string, saved double, differences string")
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import join_ids, mix, read_table, shingle_sets, stored, text_runs, word_hashes
+from scorelake.llm.common import bound_batches, join_ids, mix, read_table, shingle_sets, stored, text_runs, word_hashes
 from scorelake.llm.components import connected_components
 
 CIRCLE_BITS = 20
@@ -70,7 +70,7 @@ def sketches(docs: DataFrame, words: int, bands: int = BANDS, rows: int = ROWS)
                 pa.array([int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
                 pa.array([int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets], pa.int64()),
                 pa.array(keys, pa.list_(pa.int64()))], ["id", "n", "fp1", "fp2", "bands"])
-    return docs.mapInArrow(sketch, "id long, n long, fp1 long, fp2 long, bands array<long>")
+    return bound_batches(docs).mapInArrow(sketch, "id long, n long, fp1 long, fp2 long, bands array<long>")
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:

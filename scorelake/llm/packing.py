@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import read_table
+from scorelake.llm.common import bound_batches, read_table
 
 CAPACITY = 2048
 OPEN_BINS = 8192
@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
 
     schema = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-    return docs.select("id", "text").mapInArrow(
+    return bound_batches(docs).select("id", "text").mapInArrow(
         pack, "id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
 
 

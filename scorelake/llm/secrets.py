@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import join_ids, read_table, stored
+from scorelake.llm.common import bound_batches, join_ids, read_table, stored
 
 # A value with at least this many owners is a copied example.
 EXAMPLE_OWNERS = 5
@@ -85,7 +85,7 @@ def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataF
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("owner"), batch.column("repository"),
                                               pa.array(spans, kind)], ["id", "owner", "repository", "found"])
 
-    found = stored(docs.select("id", "owner", "repository", "text").mapInArrow(
+    found = stored(bound_batches(docs).select("id", "owner", "repository", "text").mapInArrow(
         scan, f"id long, owner string, repository string, found array<{SPAN}>"), "secrets")
     each = found.select("id", "owner", "repository", F.explode("found").alias("s")).select("id", "owner", "repository", "s.*")
     owners = (each.groupBy("hash", "owner").agg(F.count_distinct("repository").alias("repositories"))
