@@ -77,11 +77,14 @@ ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
 def training_rows(df: DataFrame) -> DataFrame:
-    """Training rows in partitions of about a million rows.  Boosting runs
-    several small jobs per tree level, so many tiny partitions only add
-    scheduling latency; large inputs keep one partition per million rows."""
+    """Training rows in partitions of about a million rows, laid out by a hash
+    of their keys: sampling goes by position, so a fixed layout makes a fit
+    repeatable however the rows arrive.  Boosting runs several small jobs per
+    tree level, so many tiny partitions only add scheduling latency."""
     n = df.count()
-    return df.coalesce(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)))
+    keys = [c for c in df.columns if c in KEYS] or df.columns
+    return (df.repartition(max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION)), *keys)
+            .sortWithinPartitions(F.xxhash64(*keys), *keys))
 
 
 def with_weight(df: DataFrame, positive_weight: float, negative_weight: float = 1.0) -> DataFrame:
@@ -138,7 +141,7 @@ def fit_logistic(data: ModelData, c: float = 0.1, max_iter: int = 1000):
 
 def fit_forest(data: ModelData, trees: int = 100, depth: int = 10, seed: int = 42):
     """Random forest with balanced class weights."""
-    train = data.split("train").filter(F.col("label").isNotNull())
+    train = training_rows(data.split("train").filter(F.col("label").isNotNull()))
     cnt = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()[0]
     n0, n1 = cnt["n0"], cnt["n1"]
     n = n0 + n1

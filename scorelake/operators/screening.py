@@ -117,7 +117,7 @@ def _pearson_with_label(filled: DataFrame, value: str) -> DataFrame:
 
 
 def _r_pvalue(r, n):
-    t = r * F.sqrt((n - 2) / (1 - r * r))
+    t = r * F.sqrt(F.try_divide(n - 2, 1 - r * r))  # NULL for a perfect correlation
     return F.when(r.isNotNull() & (n > 2),
                   F.when(F.abs(r) >= 1.0, F.lit(0.0)).otherwise(
                       nan_to_null(student_p_udf(t, (n - 2).cast("double")))))

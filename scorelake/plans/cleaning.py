@@ -9,7 +9,7 @@ from scorelake import config as C
 from scorelake.operators import cleaning, panel
 from scorelake.operators.relational import hash_order, union_all
 from scorelake.plans.inputs import Panel
-from scorelake.session import work_path
+from scorelake.session import folder_path
 from scorelake.sources.readers import read_raw
 from scorelake.sources.schemas import CENSUS_KEYS, PANEL_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
 from scorelake.sources.writers import parquet_write, store_table
@@ -87,7 +87,7 @@ def ingest_raw(spark: SparkSession, root: str, target: str, tables=RAW_TABLES) -
 
 def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw layer copy of the eight extracts into the shared work folder."""
-    return ingest_raw(spark, root, work_path(spark, "layers", "raw"))
+    return ingest_raw(spark, root, folder_path(spark, root, "layers", "raw"))
 
 
 def clean_layers(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -107,7 +107,7 @@ def clean_layers(spark: SparkSession, root: str, target: str) -> DataFrame:
 
 def raw_clean_audit(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned layer in the shared work folder, with its audit."""
-    return clean_layers(spark, root, work_path(spark, "layers", "clean"))
+    return clean_layers(spark, root, folder_path(spark, root, "layers", "clean"))
 
 
 def table_census(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,7 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
     """Split assignment stored partitioned by split (keys kept) and read
     back from storage."""
     rows = temporal_split_rows(Panel(spark, root).spine()).select("tiers_client", "periode_trt", "label", "split")
-    path = work_path(spark, "layers", "splits")
+    path = folder_path(spark, root, "layers", "splits")
     return store_table(rows, path, partition_by=["split"])
 
 

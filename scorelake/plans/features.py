@@ -14,7 +14,7 @@ from scorelake.operators.contacts import contact_features as _contact_features
 from scorelake.operators.contacts import contact_lifetime as _contact_lifetime
 from scorelake.operators.relational import latest_per_key
 from scorelake.plans.inputs import Panel
-from scorelake.session import checkpoint_dir, work_path
+from scorelake.session import checkpoint_dir, folder_path
 from scorelake.sources.writers import store_table
 
 KEYS = G.KEYS
@@ -227,7 +227,7 @@ def feature_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature mart, store it partitioned by period, and return
     the stored table."""
     mart = build_feature_mart(Panel(spark, root))
-    path = work_path(spark, "layers", "feature_mart")
+    path = folder_path(spark, root, "layers", "feature_mart")
     return store_table(mart, path, partition_by=["periode_trt"])
 
 
@@ -259,7 +259,7 @@ def build_lake_mart(p: Panel) -> DataFrame:
                    F.when(F.col("periode_trt") == C.SCORE_PERIOD, 1).otherwise(0).alias("is_prediction_period"))
          .join(prof, KEYS, "left").join(con, KEYS, "left").join(life, "tiers_client", "left")
          .join(tick, ["id_tiers_siebel", "periode_trt"], "left"))
-    fill = ["nb_sav", "nb_reclamations", "nb_demandes", "nb_credits", "nb_contacts_total"]
+    fill = ["nb_sav", "nb_reclamations", "nb_demandes", "nb_credits", "nb_campagnes"]
     return j.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in fill else F.col(c)
                       for c in j.columns]).drop("csp_mkt", "prem_produit")
 
@@ -268,7 +268,7 @@ def lake_gold_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the lake mart, store it partitioned by the scoring flag and
     return the stored table."""
     mart = build_lake_mart(Panel(spark, root))
-    path = work_path(spark, "layers", "lake_gold_mart")
+    path = folder_path(spark, root, "layers", "lake_gold_mart")
     return store_table(mart, path, partition_by=["is_prediction_period"])
 
 

@@ -17,7 +17,7 @@ from scorelake.operators.contacts import contacts_before_cutoff
 from scorelake.operators.ranking import quantile_values
 from scorelake.plans.inputs import Panel
 from scorelake.sources.writers import csv_write
-from scorelake.session import work_path
+from scorelake.session import folder_path
 
 
 def _ratio_score(n):
@@ -209,7 +209,7 @@ def target_list_export(spark: SparkSession, root: str) -> DataFrame:
     back from the written files."""
     from scorelake.sources.readers import csv_read
     scored = T.quantile_bins(_scored_month(spark, root))
-    path = work_path(spark, "exports", "target_list")
+    path = folder_path(spark, root, "exports", "target_list")
     export_target_list(scored, path)
     back = csv_read(spark, path, "tiers_client string, score double, decile int")
     return back.orderBy(F.col("score").desc(), F.col("tiers_client").asc())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -66,6 +67,12 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(checkpoint_dir(spark), *parts)
 
 
+def folder_path(spark: SparkSession, root: str, *parts: str) -> str:
+    """A stored path of its own for each input folder, so that results from
+    several folders can be read side by side."""
+    return work_path(spark, *parts, hashlib.sha256(root.encode()).hexdigest()[:16])
+
+
 _SHIPPED: set = set()
 
 

@@ -32,7 +32,9 @@ def csv_write(df: DataFrame, path: str, header: bool = True, single_file: bool =
     lists whose size is bounded (a contact list), never for a full table.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", header).csv(path)
+    # Padded ids stay padded; an empty text is written as "", NULL as nothing.
+    (out.write.mode("overwrite").option("header", header).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""').option("nullValue", "").csv(path))
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None,
