@@ -114,14 +114,17 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
+                cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of all words of a run of texts (A-Z lower-cased, split at the
-    bytes ``between``), and each text's first word's index, with the total last."""
+    bytes ``between`` and before the places ``cuts``), and each text's first word's
+    index, with the total last."""
     n = len(data)
     solid = np.zeros(n + 2, bool)
     solid[1:-1] = ~between[data]
     starts, ends = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
-    edges = offsets[(offsets > 0) & (offsets < n)]
+    edges = offsets if cuts is None else np.concatenate([offsets, cuts])
+    edges = edges[(edges > 0) & (edges < n)]
     starts[edges] |= solid[1:-1][edges]
     ends[edges - 1] |= solid[1:-1][edges - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1

@@ -2,13 +2,14 @@
 
 The items form a BM25 index; every passage of every document is a query.  Block-max
 WAND retrieves all items above a threshold without scoring the others, and the exact
-overlap with an item's question and answer decides.
+overlap with an item's question and answer decides.  Short items are looked up whole.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
@@ -22,6 +23,8 @@ from scorelake.llm.common import bound_batches, mix, read_table, text_runs, word
 # Items are indexed in parts of so many words; passages are twice as long and start
 # every PART words, so that some passage holds the whole of any part.
 PART = 64
+# Items of fewer words have too few n-grams to compare by share: all their words must
+# be there in order.
 MIN_WORDS = 8
 # Share of a part's highest possible BM25 score, and of the n-grams of either half.
 RETRIEVED, OVERLAP = 0.5, 0.5
@@ -30,13 +33,48 @@ BLOCK = 32
 # An index covers items of so many characters; more items make more indexes.
 INDEX_CHARS = 20_000_000
 
-# Words are lower-cased runs of ASCII letters and digits and of non-ASCII characters.
+# Words are lower-cased runs of letters, digits and marks.  In scripts written without
+# spaces every character is a word.
 BETWEEN = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
+UNSPACED = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI ", "THAI", "LAO", "KHMER",
+            "MYANMAR", "TIBETAN", "TAI ", "NEW TAI LUE", "BALINESE", "JAVANESE")
+PLAIN, GAP, ALONE = 0, 1, 2
+
+
+def _kind(char: str) -> int:
+    if not char.isalnum() and unicodedata.category(char)[0] != "M":
+        return GAP
+    return ALONE if unicodedata.name(char, "").startswith(UNSPACED) else PLAIN
+
+
+# By code point; the planes from 0x20000 on hold ideographs.
+KINDS = np.full(0x110000, ALONE, np.uint8)
+KINDS[:0x20000] = [_kind(chr(k)) for k in range(0x20000)]
+KINDS[0x40000:] = GAP
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``word_hashes`` of a run of lower-cased texts, in any script."""
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return word_hashes(data, offsets, BETWEEN)
+    first = data[lead].astype(np.int32)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    for k in (1, 2, 3):
+        more = size > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    kind = KINDS[code]
+    data = data.copy()
+    for k in range(4):
+        data[lead[(kind == GAP) & (size > k)] + k] = 32
+    alone = kind == ALONE
+    return word_hashes(data, offsets, BETWEEN, np.concatenate([lead[alone], (lead + size)[alone]]))
 
 
 def _words(text: str) -> np.ndarray:
     runs = text_runs(pc.utf8_lower(pa.array([text])))
-    return word_hashes(*next(runs)[1:], BETWEEN)[0]
+    return split_words(*next(runs)[1:])[0]
 
 
 def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
@@ -48,7 +86,7 @@ def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
 
 def question_and_answer(text: str) -> tuple[str, str]:
     """The last line or sentence is the answer; a single sentence is cut in half."""
-    parts = re.match(r"(?s)(.*\S.*(?:\n|[.!?:]\s))(\s*\S.*)$", text.strip())
+    parts = re.match(r"(?s)(.*\S.*(?:\n|[.!?:]\s|[。！？：]))(\s*\S.*)$", text.strip())
     return (parts[1], parts[2]) if parts else (text[:len(text) // 2], text[len(text) // 2:])
 
 
@@ -56,17 +94,23 @@ class Index:
     """BM25 postings of item parts by pairs of adjacent words.
 
     Impacts are shares of the part's own highest score.  A term's postings are
-    sorted by part, with the largest impact of each block of ``BLOCK`` postings."""
+    sorted by part, with the largest impact of each block of ``BLOCK`` postings.
+    Items of fewer than ``MIN_WORDS`` words are kept apart, by their whole wording."""
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
         self.items: list[tuple[int, np.ndarray, np.ndarray, int]] = []
         self.owner: list[int] = []
         parts: list[Counter] = []
+        short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
             words = _words(text)
             if len(words) < MIN_WORDS:
+                if len(words):
+                    short[len(words)][int(_ngrams(words, len(words))[0])].append(item)
                 continue
             halves = [_words(half) for half in question_and_answer(text)]
+            if not all(map(len, halves)):
+                halves = np.array_split(words, 2)
             size = max(1, min(NGRAM, *map(len, halves)))
             self.items.append((item, *(np.unique(_ngrams(half, size)) for half in halves), size))
             count = max(1, math.ceil(len(words) / PART))
@@ -74,6 +118,9 @@ class Index:
                 if len(part) > 1:
                     parts.append(Counter(_ngrams(part, 2).tolist()))
                     self.owner.append(len(self.items) - 1)
+        # For each number of words: the sorted wordings and the items of each.
+        self.short = {size: (np.array(sorted(known), np.uint64), [known[w] for w in sorted(known)])
+                      for size, known in short.items()}
         held = Counter(term for part in parts for term in part)
         mean = sum(map(len, parts)) / max(1, len(parts))
         postings = defaultdict(list)
@@ -129,6 +176,21 @@ class Index:
                     forward(t, pivot + 1)
         return found
 
+    def short_leaks(self, words: np.ndarray, first: np.ndarray):
+        """(text, item) of the short items in a run of texts, given its words and each
+        text's first."""
+        for size, (known, items) in self.short.items():
+            joined = _ngrams(words, size)
+            if not len(joined):
+                continue
+            which = np.minimum(np.searchsorted(known, joined), len(known) - 1)
+            at = np.flatnonzero(known[which] == joined)
+            text = np.searchsorted(first, at, "right") - 1
+            inside = at + size <= first[text + 1]
+            for k, w in np.unique(np.stack([text[inside], which[at[inside]]], 1), axis=0).tolist():
+                for item in items[w]:
+                    yield k, item
+
     def leaks(self, words: np.ndarray, terms: np.ndarray, reach: np.ndarray):
         """(item, score, question overlap, answer overlap) of the items in a document:
         its words, its word pairs' terms (len(self.terms) if none) and their highest
@@ -153,8 +215,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) found in documents (doc_id, text).
 
     Returns (doc_id, item_id, score, question_overlap, answer_overlap), a row per
-    document and item.  Items of fewer than ``MIN_WORDS`` words prove nothing and
-    match nothing; NULL and empty texts neither.  Repeated items are each reported.
+    document and item.  Items of fewer than ``MIN_WORDS`` words match where all their
+    words stand in order.  NULL texts and those without a word match nothing.  Repeated
+    items are each reported.
     The items go to every task, in indexes of ``INDEX_CHARS`` characters that search
     the documents one after the other, however many items there are.
     """
@@ -179,7 +242,8 @@ def _searcher(shared):
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for at, data, offsets in text_runs(pc.utf8_lower(batch.column("text"))):
-                words, first = word_hashes(data, offsets, BETWEEN)
+                words, first = split_words(data, offsets)
+                rows += [(ids[at + k], item, 1.0, 1.0, 1.0) for k, item in index.short_leaks(words, first)]
                 if len(words) < 2 or not len(index.terms):
                     continue
                 pairs = _ngrams(words, 2)

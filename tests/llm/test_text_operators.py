@@ -177,6 +177,17 @@ def test_benchmark_items_are_found_in_any_case(spark, docs, texts):
     assert [(r.doc_id, r.item_id) for r in found] == [(1000, 1)]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    items = ["Capital of France? Paris", "法国的首都是哪一座城市？答案是巴黎，位于塞纳河畔。", "首都？巴黎", "เมืองหลวงของประเทศไทยคือกรุงเทพมหานคร",
+             "Capital of France? Paris", "?!", "What is the longest river of all Africa?\n(...)"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["He asked: “CAPITAL of France?” — “Paris”.", f"前言{items[1]}后记", "中国首都？巴黎。", f"ก่อน{items[3]}หลัง", "capital of France",
+             "Paris", "Capital of", "France? Paris", "So what is the longest river of all Africa? Tell me", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0), (0, 4), (1, 1), (2, 2), (3, 3), (8, 6)]
+
+
 def test_licenses(spark):
     text = "Prose.\nLicensed under the Apache License, Version 2.0.\nMore\n\n\n\nA license to write badly is not given here"
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
