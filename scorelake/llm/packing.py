@@ -9,6 +9,7 @@ make room, the fullest closes first.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections import deque
 
@@ -63,13 +64,16 @@ class BestFit:
 
 
 def load_encoding(folder: str | None):
-    """The byte-level vocabulary of 50,257 ids; special tokens' names in a text are
-    ordinary text."""
+    """The byte-level vocabulary of 50,257 ids, with the added tokens that have one id
+    wherever a text names them."""
     import tiktoken
 
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    with open(f"{path}.tiktoken", "rb") as file:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{path}.json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
@@ -99,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
 
         for batch in batches:
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), 0).astype("<u4")
+                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
                 start, end = 0, len(ids) % capacity or capacity
                 piece = 0
                 while start < len(ids):

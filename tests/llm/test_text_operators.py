@@ -1,11 +1,13 @@
 """Each operator against a plain version, and on odd rows."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from scorelake.llm import (decontaminate, language, licenses, main_text, near_duplicates, packing, quality, repeats,
                            secrets, urls)
@@ -84,16 +86,18 @@ def test_repeats_equal_all_windows(plain, texts, batches):
     assert any(0 < len(kept[k]) < len(d) for k, d in enumerate(data))
 
 
-def test_packing_restores_every_document(plain, texts):
-    rows = packing.pack_documents(plain).collect()
-    encoding = packing.load_encoding(None)
+def test_packing_restores_every_document(spark, plain, texts):
+    named = ["<|endoftext|>", "One text. <|endoftext|>  Another \n<|endoftext|><|endoftext|>\n\n end", "<|endoftext| >"]
+    more = spark.createDataFrame([(len(texts) + k, t) for k, t in enumerate(named)], "id long, text string")
+    rows = packing.pack_documents(plain.select("id", "text").union(more)).collect()
+    encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     ids, places = defaultdict(bytes), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.id, r.piece)):
         assert r.start * 4 == len(ids[r.id]) and len(r.ids) == 4 * r.length
         ids[r.id] += r.ids
         places[r.sequence_id].append((r.offset, r.length))
-    for k, text in enumerate(texts):
-        assert np.frombuffer(ids[k], "<u4").tolist() == [*encoding.encode_ordinary(text or ""), 0]
+    for k, text in enumerate(texts + named):
+        assert np.frombuffer(ids[k], "<u4").tolist() == [*encoding.encode(text or "", add_special_tokens=False).ids, 0]
     for pieces in places.values():
         ends = np.cumsum([n for _, n in sorted(pieces)])
         assert [at for at, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 2048
