@@ -198,6 +198,15 @@ def test_licenses(spark):
     assert [(text[r.start:r.end][:8], r.license) for r in rows] == [("Licensed", "Apache-2.0"), ("A licens", None)]
 
 
+def test_neighbouring_licenses_are_all_found():
+    known = licenses.Templates(licenses.load_templates())
+    text = ("Dual-licensed:\nLicensed under the MIT License.\nLicensed under the Apache License, Version 2.0.\n"
+            "Parts: SPDX-License-Identifier: ISC\nLicensed under CC BY-SA 4.0.")
+    found = known.recognise(text)
+    assert [f[2] for f in found] == ["MIT", "Apache-2.0", "ISC", "CC-BY-SA-4.0"]
+    assert text[found[1][0]:found[1][1]] == "Licensed under the Apache License, Version 2.0"
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a><li><a href=/b>About us</a></ul></nav>"
             "<article><h1>A &amp; B {0}</h1><p>First  long\nsentence of the text, number {0}.<p>Second <b>bold</b> sentence follows."
