@@ -207,6 +207,17 @@ def test_neighbouring_licenses_are_all_found():
     assert text[found[1][0]:found[1][1]] == "Licensed under the Apache License, Version 2.0"
 
 
+def test_similar_licenses_are_told_apart():
+    templates = licenses.load_templates()
+    known = licenses.Templates(templates)
+    for name, texts in templates.items():
+        for text in texts:
+            assert [f[2] for f in known.recognise("Some prose. " + text + " More prose.")][:1] == [name], text[:200]
+    notice = licenses.NOTICES["GPL-3.0"][1]
+    assert known.recognise(notice.replace("version 3", "version 7")) == []
+    assert [f[2] for f in known.recognise(notice.replace("program", "tool").replace(" you", "\n * you"))] == ["GPL-3.0"]
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><ul><li><a href=/>Home</a><li><a href=/b>About us</a></ul></nav>"
             "<article><h1>A &amp; B {0}</h1><p>First  long\nsentence of the text, number {0}.<p>Second <b>bold</b> sentence follows."
