@@ -31,10 +31,12 @@ TREES, DEPTH = 15, 4
 # What it takes, in characters times log-odds, to treat a part unlike the whole.
 SPLIT_COST = 15.0
 
-UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "option", "button", "svg", "math",
-          "iframe", "object", "head"}
+UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "select", "datalist", "option", "button", "svg",
+          "annotation", "annotation-xml", "iframe", "object", "head"}
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
-             "small span strike strong sub sup time tt u var wbr".split())
+             "small span strike strong sub sup time tt u var wbr "
+             "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+             "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A new element of the first kind ends an open one of the second.

@@ -229,6 +229,14 @@ def test_main_text(spark):
     assert got[98] == got[99] == ""
 
 
+def test_text_after_open_options_and_within_formulas_is_kept():
+    page = ("<body><input list=c><datalist id=c><option value=a>Alpha<option value=b>Beta</datalist><article><p>The sum "
+            "<math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow><annotation>a + b</annotation></semantics></math>"
+            " is known.</p></article>")
+    elements, _ = main_text.page_elements(page)
+    assert main_text.main_blocks(elements, np.ones(len(elements))) == ["The sum a+b is known."]
+
+
 def test_empty_tables(spark, docs):
     none, plain = docs.limit(0), docs.limit(0).withColumnRenamed("doc_id", "id")
     assert near_duplicates.duplicate_groups(plain).count() == 0
