@@ -76,6 +76,58 @@ INQUIRY_FLAGS = [
     ("flag_rachat_credit", "sous_categorie", "RACHAT"),
 ]
 
+# Further ticket flags that are screened; a list holds whole values, not keywords.
+MORE_SERVICE_FLAGS = [
+    ("flag_attestation", "categorie", "ATTESTATION"),
+    ("flag_reglement_anticipe", "categorie", "REGLEMENT..ANTICIPE"),
+    ("flag_sinistre", "categorie", "SINISTRE"),
+    ("flag_jugement", "categorie", "JUGEMENT"),
+    ("flag_autorisation_voyage", "sous_categorie", "AUTORISATION..QUITTER"),
+    ("flag_sav_actif", "statut_demande", ["OUVERTE", "EN COURS", "EN ATTENTE", "INITIEE", "EN_COURS_TRAITEMENT",
+                                          "EN_ATTENTE_COMPLEMENT"]),
+    ("flag_sav_cloture", "statut_demande", ["CLOTUREE", "TRAITEE", "TRAITE_AVEC_FORCAGE"]),
+    ("flag_sav_annule", "statut_demande", ["ANNULEE", "REJETEE", "EN_ECHEC", "DOUBLON"]),
+    ("flag_sav_force", "statut_demande", ["TRAITE_AVEC_FORCAGE"]),
+    ("flag_canal_web", "canal", ["WEB"]),
+    ("flag_canal_agence", "canal", ["AGENCE"]),
+    ("flag_canal_tel", "canal", "TEL"),
+]
+MORE_COMPLAINT_FLAGS = [
+    ("flag_fichage", "categorie", "FICHAGE"),
+    ("flag_covid", "categorie", "COVID"),
+    ("flag_prelevement", "categorie", "PRELEVEMENT"),
+    ("flag_facturation", "categorie", "FACTURATION"),
+    ("flag_qualite", "categorie", "QUALITE"),
+    ("flag_recla_reglementaire", "categorie", "RECLAMATION"),
+    ("flag_fichage_experian", "sous_categorie", "FICHAGE..EXPERIAN"),
+    ("flag_fichage_impaye", "sous_categorie", "FICHAGE..IMPAYE"),
+    ("flag_fraude", "sous_categorie", "FRAUD"),
+    ("flag_passage_ctx", "sous_categorie", "PASSAGE..CTX"),
+    ("flag_report", "sous_categorie", "REPORT|REPPORT"),
+    ("flag_prelevement_tort", "sous_categorie", "PRELEV..TORT"),
+    ("flag_retard", "sous_categorie", "RETARD|DELAI"),
+    ("flag_reglement_anticipe", "sous_categorie", "REGLEMENT..ANTICIPE"),
+    ("flag_recla_active", "statut_demande", ["OUVERTE", "EN COURS", "EN ATTENTE"]),
+    ("flag_recla_cloture", "statut_demande", ["CLOTUREE"]),
+    ("flag_recla_annule", "statut_demande", ["ANNULEE"]),
+    ("flag_canal_web", "canal", ["WEB"]),
+    ("flag_canal_agence", "canal", ["AGENCE"]),
+    ("flag_canal_tel", "canal", "TEL"),
+]
+MORE_INQUIRY_FLAGS = [
+    ("flag_produit_campagne", "categorie", "PRODUIT|CAMPAGNE"),
+    ("flag_info_diverse", "categorie", "INFORMATION"),
+    ("flag_situation_credit", "sous_categorie", "SITUATION..CREDIT"),
+    ("flag_intention", "sous_categorie", "CONDITIONS|DOCUMENTS"),
+    ("flag_info_impaye", "sous_categorie", "IMPAYE"),
+    ("flag_main_levee", "sous_categorie", "MAIN..LEVEE"),
+    ("flag_recouvrement", "sous_categorie", "RECOUVREMENT"),
+    ("flag_canal_tel", "canal", "TELEPHONE"),
+    ("flag_canal_agence", "canal", "CLIENT..PLACE"),
+    ("flag_canal_digital", "canal", "INTERNET|EMAIL|CHATBOT"),
+    ("flag_canal_facebook", "canal", "FACEBOOK"),
+]
+
 # Lake form of the ticket flags: word pairs in either order, RACHAT added for
 # service, and no MAIN..LEVEE, CHANGEMENT..BANQUE or SORT..DOSSIER.
 LAKE_SERVICE_FLAGS = [

@@ -11,13 +11,16 @@ from scorelake.functions.text import keyword_match
 from scorelake.operators import cleaning, screening as T
 from scorelake.operators.contacts import contact_lifetime
 from scorelake.operators.panel import crm_bridge
-from scorelake.operators.relational import latest_per_key
+from scorelake.operators.relational import group_modes, latest_per_key
 from scorelake.operators.ranking import exact_quantiles
 from scorelake.plans.inputs import Panel
 from scorelake.session import checkpoint_dir
 
 NUMERIC = C.PROFILE_NUMBERS
 CATEGORICAL = ["csp_mkt", "secteur_activite", "civilite_client", "prem_produit", "type_client", "dernier_evt"]
+PROFILE_CATEGORIES = CATEGORICAL + ["canal_ent_relation", "activite_profession", "type_prel_prioritaire"]
+CONTRACT_MODES = {c: f"ct_{c}_principal" for c in ("canal_prov", "code_reseau", "type_prel_init", "type_bien", "marque_bien")}
+CANDIDATE_CATEGORIES = [*PROFILE_CATEGORIES, *CONTRACT_MODES.values()]
 
 
 def screening_rows(p: Panel) -> DataFrame:
@@ -85,27 +88,50 @@ def missing_indicator_test(spark: SparkSession, root: str) -> DataFrame:
 # Candidates from all six sources
 # --------------------------------------------------------------------------
 
+def _flag(condition, name: str):
+    return F.max(F.when(condition, 1).otherwise(0)).alias(name)
+
+
+def _ticket_flags(rules: list[tuple]) -> list:
+    return [_flag(keyword_match(col, rule) if isinstance(rule, str) else F.upper(col).isin(rule), name)
+            for name, col, rule in rules]
+
+
+def numeric_candidates(lineage: dict[str, str]) -> list[str]:
+    return [c for c in lineage if c not in CANDIDATE_CATEGORIES]
+
+
 def build_candidates(p: Panel) -> tuple[DataFrame, dict[str, str]]:
     """Per-customer candidate features of the six sources, with the
     ever-subscribed label; returns the table and feature -> source."""
     rows = screening_rows(p)
     at = F.col("date_trt_extr")
-    prof = rows.select("tiers_client", "ever_label", "id_tiers_siebel", *NUMERIC, "flag_eligible_md",
+    prof = rows.select("tiers_client", "ever_label", "id_tiers_siebel", *NUMERIC, "flag_eligible_md", *PROFILE_CATEGORIES,
                        whole_years("date_ent_relation", at).alias("anciennete_annees"),
                        whole_years("date_embauche", at).alias("anciennete_emploi"),
-                       elapsed_days("date_dernier_evt", at).alias("nb_jours_dernier_evt"))
+                       elapsed_days("date_dernier_evt", at).alias("nb_jours_dernier_evt"),
+                       elapsed_days("date_ent_relation", at).alias("delai_extraction"))
     lineage = {c: "profile" for c in NUMERIC + ["flag_eligible_md", "anciennete_annees", "anciennete_emploi",
-                                                 "nb_jours_dernier_evt"]}
-    con = p.contracts().groupBy("tiers_client").agg(
+                                                 "nb_jours_dernier_evt", "delai_extraction", *PROFILE_CATEGORIES]}
+    contracts = p.contracts()
+    families = {"auto": "AUTO", "equip": "EQUIPEMENT", "perso": "PRET|PERSONNEL", "renouvelable": "RENOUVELABLE"}
+    con = contracts.groupBy("tiers_client").agg(
         F.count_distinct("ie_affaire").alias("ct_nb_contrats"),
         F.count(F.lit(1)).alias("ct_nb_lignes"),
-        F.avg("mt_init_brut").alias("ct_moy_mt_init_brut"), F.max("mt_init_brut").alias("ct_max_mt_init_brut"),
-        F.avg("mt_cap_rest").alias("ct_moy_mt_cap_rest"), F.avg("taux_credit").alias("ct_moy_taux_credit"),
-        F.avg("mensualite").alias("ct_moy_mensualite"), F.avg("duree_initiale").alias("ct_moy_duree_initiale"),
-        F.avg("nbr_ech_rest").alias("ct_moy_nbr_ech_rest"), F.sum("nb_impaye").alias("ct_total_nb_impaye"),
-        F.max("nb_impaye").alias("ct_max_nb_impaye"), F.sum("solde_impaye").alias("ct_total_solde_impaye"),
-        F.max(F.when(F.col("mt_encours_ctx") > 0, 1).otherwise(0)).alias("ct_flag_contentieux"),
-        F.count_if(F.col("date_entree_ctx").isNotNull()).alias("ct_nb_ctx"))
+        F.max("mt_init_brut").alias("ct_max_mt_init_brut"),
+        *[F.avg(c).alias(f"ct_moy_{c}") for c in C.CONTRACT_NUMBERS if "impaye" not in c],
+        *[F.sum(c).alias(f"ct_total_{c}") for c in ("nb_impaye", "nb_impaye_regle", "solde_impaye")],
+        F.max("nb_impaye").alias("ct_max_nb_impaye"),
+        _flag(F.col("nb_impaye") > 0, "ct_flag_impaye"), _flag(F.col("mt_encours_ctx") > 0, "ct_flag_contentieux"),
+        *[_flag(keyword_match("produit_wfs", rule), f"ct_flag_credit_{name}") for name, rule in families.items()],
+        *[F.count_if(keyword_match("produit_wfs", rule)).alias(f"ct_nb_credits_{name}") for name, rule in families.items()],
+        _flag(keyword_match("type_prel_actuel", "VIREMENT"), "ct_flag_prel_virement"),
+        _flag(keyword_match("type_prel_actuel", "PRELEVEMENT"), "ct_flag_prel_prelevement"),
+        _flag(F.upper("modif_affaire") == "O", "ct_flag_modif_affaire"),
+        F.count_if(F.col("date_entree_ctx").isNotNull()).alias("ct_nb_ctx"),
+        F.avg(elapsed_days("date_ech_init", "date_ech_reel")).alias("ct_moy_retard_echeance"),
+        F.avg(elapsed_days("date_mep", "date_trt_extr")).alias("ct_moy_delai_extraction"))
+    con = con.join(group_modes(contracts, ["tiers_client"], CONTRACT_MODES), "tiers_client", "left")
     lineage.update({c: "contract" for c in con.columns if c != "tiers_client"})
     cl = contact_lifetime(p.contacts()).select(
         "tiers_client", F.col("n_contacts").alias("ci_nb_contacts"), F.col("n_campaigns").alias("ci_nb_campagnes"),
@@ -120,21 +146,29 @@ def build_candidates(p: Panel) -> tuple[DataFrame, dict[str, str]]:
         lineage.update({c: source for c in per.columns if c != "tiers_client"})
         return per
     handling = elapsed_days("date_creation", "date_fin")
+    age = F.avg(elapsed_days("date_creation", "date_trt_extr"))
+
+    def distinct(col, name):
+        return F.count_distinct(F.trim(col)).alias(name)
     sv = via_bridge(p.service(), [
-        F.count(F.lit(1)).alias("nb_lignes"), F.count_distinct(F.trim("id_demande")).alias("nb_demandes"),
-        F.avg(handling).alias("moy_duree_traitement"), F.count_if(F.col("date_fin").isNull()).alias("nb_ouvertes"),
-        *[F.max(F.when(keyword_match(col, rule), 1).otherwise(0)).alias(name) for name, col, rule in C.SERVICE_FLAGS]],
-        "sv_", "service")
+        F.count(F.lit(1)).alias("nb_lignes"), distinct("id_demande", "nb_demandes"),
+        distinct("agence_creation", "nb_agences"), distinct("num_affaire", "nb_affaires"),
+        F.avg(handling).alias("moy_duree_traitement"), age.alias("moy_delai_extraction"),
+        F.count_if(F.col("date_fin").isNull()).alias("nb_ouvertes"),
+        F.count_if(F.col("date_fin_theorique").isNull()).alias("nb_sans_delai"),
+        *_ticket_flags(C.SERVICE_FLAGS + C.MORE_SERVICE_FLAGS)], "sv_", "service")
     rc = via_bridge(p.complaints(), [
-        F.count_distinct(F.trim("id_demande")).alias("nb_reclamations"),
-        F.avg(handling).alias("moy_duree_traitement"),
-        F.avg(elapsed_days("date_creation", "date_trt_extr")).alias("moy_age"),
-        *[F.max(F.when(keyword_match(col, rule), 1).otherwise(0)).alias(name) for name, col, rule in C.COMPLAINT_FLAGS]],
-        "rc_", "complaint")
+        distinct("id_demande", "nb_reclamations"), distinct("agence_creation", "nb_agences"),
+        distinct("num_affaire", "nb_affaires"),
+        F.avg(handling).alias("moy_duree_traitement"), age.alias("moy_age"),
+        F.count_if(F.col("date_fin").isNull()).alias("nb_ouvertes"),
+        F.count_if(F.col("date_fin_theorique").isNull()).alias("nb_sans_delai"),
+        *_ticket_flags(C.COMPLAINT_FLAGS + C.MORE_COMPLAINT_FLAGS)], "rc_", "complaint")
     di = via_bridge(p.inquiries(), [
-        F.count_distinct(F.trim("id_demande")).alias("nb_demandes"),
-        *[F.max(F.when(keyword_match(col, rule), 1).otherwise(0)).alias(name) for name, col, rule in C.INQUIRY_FLAGS]],
-        "di_", "inquiry")
+        distinct("id_demande", "nb_demandes"), distinct("agence_creation", "nb_agences"),
+        F.min("date_creation").alias("date_premiere_demande"), F.max("date_creation").alias("date_derniere_demande"),
+        age.alias("moy_delai_extraction"),
+        *_ticket_flags(C.INQUIRY_FLAGS + C.MORE_INQUIRY_FLAGS)], "di_", "inquiry")
     out = (prof.join(con, "tiers_client", "left").join(cl, "tiers_client", "left")
            .join(sv, "tiers_client", "left").join(rc, "tiers_client", "left").join(di, "tiers_client", "left"))
     return out, lineage
@@ -151,8 +185,9 @@ def _lineage_df(spark, lineage):
 
 def _candidates(p: Panel) -> tuple[DataFrame, dict[str, str]]:
     """Candidates computed once per job (reliable checkpoint), since every
-    test reads them."""
+    test reads them; dates as day numbers."""
     cand, lineage = build_candidates(p)
+    cand = cand.withColumns({c: F.unix_date(F.to_date(c)) for c in ("di_date_premiere_demande", "di_date_derniere_demande")})
     checkpoint_dir(p.spark)
     return cand.checkpoint(eager=True), lineage
 
@@ -160,7 +195,7 @@ def _candidates(p: Panel) -> tuple[DataFrame, dict[str, str]]:
 def screen_candidates(spark: SparkSession, p: Panel, cand: DataFrame, lineage: dict) -> DataFrame:
     """t test when a feature looks normal (Shapiro-Wilk p > 0.05),
     Mann-Whitney otherwise, chi-square for categories; keep p < 0.05."""
-    num_cols = list(lineage)
+    num_cols = numeric_candidates(lineage)
     long = T.to_long(cand, num_cols)
     keyed = cand.select("tiers_client", F.col("ever_label").alias("label"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in num_cols])))
@@ -173,10 +208,10 @@ def screen_candidates(spark: SparkSession, p: Panel, cand: DataFrame, lineage: d
                    F.when(normal, "t_test").otherwise("mann_whitney").alias("test"),
                    F.when(normal, F.col("t_stat")).otherwise(F.col("mw_z")).alias("statistic"),
                    F.when(normal, F.col("t_p")).otherwise(F.col("mw_p")).alias("p_value")))
-    chi = T.chi_square(T.to_long(screening_rows(p), CATEGORICAL, cast=None)).select(
+    chi = T.chi_square(T.to_long(cand, CANDIDATE_CATEGORIES, cast=None)).select(
         "feature", F.lit("categorical").alias("kind"), F.lit("chi_square").alias("test"),
         F.col("chi2").alias("statistic"), "p_value")
-    lin = _lineage_df(spark, {**lineage, **{c: "profile" for c in CATEGORICAL}})
+    lin = _lineage_df(spark, lineage)
     # The lineage table has one row per candidate feature.
     allr = num.unionByName(chi).join(F.broadcast(lin), "feature", "left")
     return allr.select("source", "feature", "kind", "test", "statistic", "p_value",
@@ -197,7 +232,7 @@ def screening_summary(spark: SparkSession, root: str) -> DataFrame:
     p = Panel(spark, root)
     cand, lineage = _candidates(p)
     verdicts = screen_candidates(spark, p, cand, lineage)
-    r = T.point_biserial(T.to_long(cand, list(lineage)), fill="median").select("feature", "r")
+    r = T.point_biserial(T.to_long(cand, numeric_candidates(lineage)), fill="median").select("feature", "r")
     j = verdicts.join(r, "feature", "left")
     per_source = Window.partitionBy("source")
     # One row per candidate feature (a few dozen): a global rank is cheap.
@@ -211,7 +246,7 @@ def screening_summary(spark: SparkSession, root: str) -> DataFrame:
                     neg_log.alias("neg_log10_p"))
 
 
-ZERO_FILL_PREFIXES = ("ct_nb", "ct_total", "ct_flag", "ci_", "sv_nb", "sv_flag", "rc_nb", "rc_flag", "di_")
+ZERO_FILL_PREFIXES = ("ct_nb", "ct_total", "ct_flag", "ci_", "sv_nb", "sv_flag", "rc_nb", "rc_flag", "di_nb", "di_flag")
 
 
 def screen_after_imputation(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +254,7 @@ def screen_after_imputation(spark: SparkSession, root: str) -> DataFrame:
     counts, totals and flags with 0 (absence means none), other measures
     with their median."""
     cand, lineage = _candidates(Panel(spark, root))
-    cols = list(lineage)
+    cols = numeric_candidates(lineage)
     long = T.to_long(cand, cols)
     zero = [c for c in cols if c.startswith(ZERO_FILL_PREFIXES)]
     med = exact_quantiles(long.filter(~F.col("feature").isin(zero)), "value", [0.5], groups=["feature"]) \

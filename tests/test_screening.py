@@ -3,6 +3,8 @@ import random
 
 from scorelake.functions.distributions import chi2_upper, normal_two_sided, student_two_sided
 from scorelake.operators import screening as T
+from scorelake.plans import screening
+from scorelake.plans.inputs import Panel
 
 
 def _long(spark, rows):
@@ -56,3 +58,15 @@ def test_single_level_and_constant_features(spark):
     const = _long(spark, [("f", 1.0, 0), ("f", 1.0, 1), ("f", None, 1)])
     pb = T.point_biserial(const, fill="median").collect()[0]
     assert pb["r"] is None and pb["fill_value"] == 1.0
+
+
+def test_candidates_cover_every_measure(spark, data_dir):
+    table, lineage = screening.build_candidates(Panel(spark, f"{data_dir}/sf0.001"))
+    assert set(lineage) == set(table.columns) - {"tiers_client", "ever_label", "id_tiers_siebel"}
+    count = {source: sum(s == source for s in lineage.values()) for source in set(lineage.values())}
+    # Contracts: 39 measures, five modes, the number of rows and the largest amount.
+    assert count == {"profile": 19, "contract": 46, "contact": 5, "service": 31, "complaint": 28, "inquiry": 22}
+    rows = table.collect()
+    assert len({r.tiers_client for r in rows}) == len(rows) > 0
+    for name in ("ct_moy_mt_vr", "ct_marque_bien_principal", "sv_flag_canal_web", "rc_nb_agences", "di_date_premiere_demande"):
+        assert any(r[name] is not None for r in rows), name
