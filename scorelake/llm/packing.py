@@ -8,24 +8,19 @@ make room, the fullest closes first.
 
 from __future__ import annotations
 
-import base64
-import json
-import os
 from collections import deque
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorelake.llm.common import bound_batches, read_table
+from scorelake.llm.tokens import TextEncoder
 
 CAPACITY = 2048
 OPEN_BINS = 8192
 # Pieces that wait to be placed longest first, which leaves the fewest gaps.
 RUN = 4096
-# How the byte-level vocabulary cuts text before merging.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class BestFit:
@@ -63,19 +58,6 @@ class BestFit:
         return number, self.capacity - free
 
 
-def load_encoding(folder: str | None):
-    """The byte-level vocabulary of 50,257 ids, with the added tokens that have one id
-    wherever a text names them."""
-    import tiktoken
-
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
-    with open(f"{path}.tiktoken", "rb") as file:
-        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
-    with open(f"{path}.json", encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
-
-
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY,
                    open_bins: int = OPEN_BINS) -> DataFrame:
     """Tokenise documents (id, text), end each with id 0 and pack them.
@@ -89,7 +71,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     folder in their TOKENIZER_DIR.
     """
     def pack(batches):
-        encoding, bins = load_encoding(tokenizer_dir), BestFit(capacity, open_bins)
+        encoder, bins = TextEncoder(tokenizer_dir), BestFit(capacity, open_bins)
         first = TaskContext.get().partitionId() << 40
         waiting: list[tuple] = []
 
@@ -103,7 +85,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
 
         for batch in batches:
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = encoder.encode(text.as_py(), end=0)
                 start, end = 0, len(ids) % capacity or capacity
                 piece = 0
                 while start < len(ids):
