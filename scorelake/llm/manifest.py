@@ -103,13 +103,14 @@ def prove(records: DataFrame) -> DataFrame:
     dataset, and ``path``, an array of the digests left and right of the record's
     ancestors: ``folded(leaf, path)`` gives the root back.  Further columns are carried
     along.  The order is that of the sources (NULL first, then by their UTF-8 bytes) and of
-    the ids in each (NULL first); equal ids follow their digests.  A source's only record is its subroot, and the only
-    source's subroot is the root.  An empty table gives no rows.
+    the ids in each (NULL first); equal ids follow their digests.  A source's only record is
+    its subroot, and the only source's subroot is the root.  An empty table gives no rows.
     """
     others = [c for c in records.columns if c not in ("source", "id", "leaf")]
     records = records.select(F.col("source").isNotNull().alias("named"), F.coalesce("source", F.lit("")).alias("source"),
                              "id", "leaf", F.struct(F.lit(0).alias("_"), *others).alias("others"))
-    records = _in_turn(records, ["named", "source"], ["id", "leaf"])
+    # Stored first, as sorting in ranges reads its input twice.
+    records = _in_turn(stored(records, "leaves"), ["named", "source"], ["id", "leaf"])
     trees = records.where("place = 0").select("named", "source", "width", F.lit(0).alias("all"))
     trees = stored(_in_turn(trees.withColumnRenamed("width", "records"), ["all"], ["named", "source"]).select(
         "named", "source", "records", F.col("place").alias("tree"), F.col("width").alias("trees")), "sources")

@@ -208,7 +208,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                          pa.array([len(own) for own in ids], pa.int64()), pa.array([own.tobytes() for own in ids], pa.binary())],
                         ["id", "start", "n_ids", "ids"])
 
-    return files.select("path", "start").repartition("path").mapInArrow(read, "id long, start long, n_ids long, ids binary")
+    return files.select("path", "start").repartition(max(1, files.count())).mapInArrow(read, "id long, start long, n_ids long, ids binary")
 
 
 def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
