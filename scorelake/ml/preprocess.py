@@ -3,16 +3,16 @@
 Every fitted statistic (caps, medians, vocabularies, means and deviations)
 is a handful of numbers per column, learned with one aggregation over the
 training rows and applied as plain column expressions to every split.
-The fitted state is saved as JSON beside the model.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.sql import DataFrame, Window, functions as F
 
-from scorelake.functions.mathx import cap_value
 from scorelake.operators.profiling import long_form
 from scorelake.operators.ranking import exact_quantiles
 
@@ -75,95 +75,115 @@ def mean_std(df: DataFrame, cols: list[str]) -> dict:
     return out
 
 
-class FittedPreprocessor:
-    """Fitted chain: zero fill, upper caps, median fill, category fill and
-    one-hot indicators (one per training level plus an unseen slot)."""
-
-    def __init__(self, state: dict):
-        self.state = state
-
-    @property
-    def feature_names(self) -> list[str]:
-        s = self.state
-        names = list(s["numeric"])
-        for c, levels in s["vocab"].items():
-            names += [f"{c}={lv}" for lv in levels] + [f"{c}=<unseen>"]
-        return names
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        s = self.state
-        keep = [c for c in s["keys"] if c in df.columns]
-        cols: list[Column] = []
-        for c in s["numeric"]:
-            x = F.col(c).cast("double")
-            if c in s["zero_fill"]:
-                x = F.coalesce(x, F.lit(0.0))
-            if s["caps"].get(c) is not None:
-                x = cap_value(x, F.lit(float(s["caps"][c])))
-            if c in s["medians"]:
-                x = F.coalesce(x, F.lit(float(s["medians"][c])))
-            cols.append(F.coalesce(x, F.lit(0.0)).alias(c))
-        for c, levels in s["vocab"].items():
-            lv = F.coalesce(F.when(F.trim(F.col(c)) != "", F.trim(F.col(c))), F.lit(UNKNOWN))
-            for level in levels:
-                cols.append(F.when(lv == level, 1.0).otherwise(0.0).alias(f"{c}={level}"))
-            cols.append(F.when(lv.isin(list(levels)), 0.0).otherwise(1.0).alias(f"{c}=<unseen>"))
-        return df.select(*keep, *cols)
-
-    def save(self, spark, path: str) -> None:
-        """Store the fitted state (a small JSON document) with Spark, so the
-        path may be on any file system the cluster shares."""
-        save_json(spark, self.state, path)
-
-    @staticmethod
-    def load(spark, path: str) -> "FittedPreprocessor":
-        return FittedPreprocessor(load_json(spark, path))
-
-
-def fit_preprocessor(train: DataFrame, keys: list[str], numeric: list[str], categorical: list[str],
-                     zero_fill: list[str], cap_cols: list[str], median_cols: list[str],
-                     q: float = 0.99) -> FittedPreprocessor:
-    """Learn the chain on training rows only (in order: zero fill, caps on
-    the zero-filled values, medians on the capped values, vocabularies)."""
-    z = train.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) if c in zero_fill
-                       else F.col(c).cast("double").alias(c) for c in numeric])
-    caps = winsor_caps(z, cap_cols, q) if cap_cols else {}
-    capped = z.select(*[cap_value(F.col(c), F.lit(caps[c])).alias(c) if caps.get(c) is not None else F.col(c)
-                        for c in numeric])
-    med = medians(capped, median_cols) if median_cols else {}
-    vocab = {}
-    if categorical:
-        rows = category_levels(train, categorical).collect()
-        for c in categorical:
-            vocab[c] = [r["level"] for r in sorted((r for r in rows if r["column_name"] == c),
-                                                    key=lambda r: r["level_index"])]
-    return FittedPreprocessor({"keys": keys, "numeric": numeric, "zero_fill": zero_fill, "caps": caps,
-                               "medians": med, "vocab": vocab})
-
-
-def index_and_encode(cols: list[str], handle_invalid: str = "keep"):
-    """MLlib stages: frequency-ordered ``StringIndexer`` per column and a
-    sparse ``OneHotEncoder`` whose last slot takes unseen levels."""
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
-    idx = StringIndexer(inputCols=cols, outputCols=[c + "_idx" for c in cols],
-                        stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
-    enc = OneHotEncoder(inputCols=[c + "_idx" for c in cols], outputCols=[c + "_vec" for c in cols],
-                        dropLast=False, handleInvalid=handle_invalid)
-    return [idx, enc]
-
-
-def coerce_numeric(df: DataFrame, cols: list[str], zero_if_unparsable: list[str] | None = None) -> DataFrame:
-    """Cast features to float (single precision, as model matrices are
-    stored); listed columns that do not parse become 0."""
-    zero = set(zero_if_unparsable or [])
-    out = []
-    for c in df.columns:
-        if c in cols:
-            x = F.col(c).try_cast("float")
-            out.append((F.coalesce(x, F.lit(0.0).cast("float")) if c in zero else x).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+# --- the preprocessing chain as one pipeline --------------------------------
+#
+# What a stage learns becomes a ``SQLTransformer``, so a fitted chain consists of Spark's
+# own stages: it can be saved, and any later session can load and apply it.
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_columns(new: dict[str, str], instead_of: list[str] | None = None) -> SQLTransformer:
+    """Compute columns by SQL expressions, ``instead_of`` some that are there."""
+    gone = f" EXCEPT ({', '.join(map(_quoted, instead_of))})" if instead_of else ""
+    return SQLTransformer(statement=f"SELECT *{gone}" + "".join(f", {sql} AS {_quoted(c)}" for c, sql in new.items()) + " FROM __THIS__")
+
+
+def numbers(keys: list[str], numeric: list[str], categorical: list[str], zero_fill: list[str]) -> SQLTransformer:
+    """Keys, categories, and all features as numbers, those of ``zero_fill`` without NULLs."""
+    cast = {c: f"CAST({_quoted(c)} AS DOUBLE)" for c in numeric}
+    columns = [*map(_quoted, keys + categorical),
+               *[f"{f'COALESCE({x}, 0D)' if c in zero_fill else x} AS {_quoted(c)}" for c, x in cast.items()]]
+    return SQLTransformer(statement=f"SELECT {', '.join(columns)} FROM __THIS__")
+
+
+# Interactions: quotients, 0 where undefined, and what else they derive.
+RATIOS = {"ratio_impaye_credit": ("total_nb_impaye", "nb_credits"), "ratio_sav_credit": ("nb_sav", "nb_credits"),
+          "mt_moyen_par_credit": ("moy_mt_init_brut", "nb_credits"), "ratio_campagnes_contacts": ("nb_campagnes", "nb_contacts_total"),
+          "intensite_sav": ("nb_sav", "anciennete_annees"), "ratio_echeances_rest": ("moy_nbr_ech_rest", "moy_duree_initiale"),
+          "ratio_solde_impaye": ("total_solde_impaye", "moy_mt_init_brut")}
+AT_LEAST = {"flag_client_risque": ("score_risque", 1), "flag_multi_credits": ("nb_credits", 4)}
+ENGAGEMENT = ("flag_sav_actif", "nb_campagnes", "nb_demandes")
+
+
+def interactions() -> SQLTransformer:
+    """Seven quotients, two flags, and in how many of three ways a customer is engaged."""
+    quotients = {c: f"COALESCE(BROUND(TRY_DIVIDE({a}, {b}), 4), 0D)" for c, (a, b) in RATIOS.items()}
+    flags = {c: f"IF({of} >= {least}, 1D, 0D)" for c, (of, least) in AT_LEAST.items()}
+    ways = " + ".join(f"IF({c} > 0, 1D, 0D)" for c in ENGAGEMENT)
+    return sql_columns(quotients | flags | {"score_engagement": ways})
+
+
+class UpperCaps(Estimator):
+    """Learns each column's upper quantile and caps larger values to it; NULL stays."""
+
+    def __init__(self, columns: list[str], share: float = 0.99):
+        super().__init__()
+        self.columns, self.share = columns, share
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        caps = {c: cap for c, cap in winsor_caps(dataset, self.columns, self.share).items() if cap is not None}
+        return sql_columns({c: f"IF({_quoted(c)} > {cap!r}D, {cap!r}D, {_quoted(c)})" for c, cap in caps.items()}, list(caps))
+
+
+class MedianFill(Estimator):
+    """Learns medians and puts them in the place of NULL."""
+
+    def __init__(self, columns: list[str]):
+        super().__init__()
+        self.columns = columns
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        found = medians(dataset, self.columns)
+        return sql_columns({c: f"COALESCE({_quoted(c)}, {float(m)!r}D)" for c, m in found.items()}, list(found))
+
+
+class Indicators(Estimator):
+    """Learns the levels of text columns, NULL and blank being one, and gives each a 0/1
+    column.  Levels not seen, and those beyond the ``most`` frequent ones of a column,
+    share a column of their own.  ``left_out`` names indicators that no model may use."""
+
+    def __init__(self, columns: list[str], left_out: tuple[str, ...] = (), most: int = 200):
+        super().__init__()
+        self.columns, self.left_out, self.most = columns, left_out, most
+
+    def _fit(self, dataset: DataFrame) -> SQLTransformer:
+        found = category_levels(dataset, self.columns).where(F.col("level_index") < self.most).orderBy("column_name", "level_index").collect()
+        new = {}
+        for c in self.columns:
+            own = f"COALESCE(NULLIF(TRIM({_quoted(c)}), ''), {_literal(UNKNOWN)})"
+            levels = [r["level"] for r in found if r["column_name"] == c]
+            new |= {f"{c}={level}": f"IF({own} = {_literal(level)}, 1D, 0D)" for level in levels}
+            new[f"{c}=<unseen>"] = f"IF({own} IN ({', '.join(map(_literal, levels))}), 0D, 1D)" if levels else "1D"
+        return sql_columns({c: sql for c, sql in new.items() if c not in self.left_out}, self.columns)
+
+
+class FeatureVector(Estimator):
+    """Puts all columns but the keys into the vector ``features``."""
+
+    def __init__(self, keys: list[str]):
+        super().__init__()
+        self.keys = keys
+
+    def _fit(self, dataset: DataFrame) -> VectorAssembler:
+        return VectorAssembler(inputCols=[c for c in dataset.columns if c not in self.keys], outputCol="features", handleInvalid="error")
+
+
+def preprocessing(keys: list[str], numeric: list[str], categorical: list[str], zero_fill: list[str], capped: list[str],
+                  median_fill: list[str], left_out: tuple[str, ...] = (), interact: bool = True) -> Pipeline:
+    """The whole chain, to be fitted on training rows alone: zero fill, interactions, upper
+    caps, medians, categories, and the vector that models read."""
+    return Pipeline(stages=[numbers(keys, numeric, categorical, zero_fill), *[interactions()] * interact, UpperCaps(capped),
+                            MedianFill(median_fill), *[Indicators(categorical, left_out)] * bool(categorical), FeatureVector(keys)])
+
+
+def feature_names(prep: PipelineModel) -> list[str]:
+    return prep.stages[-1].getInputCols()
 
 
 def standardize_columns(df: DataFrame, stats: dict) -> DataFrame:

@@ -13,14 +13,13 @@ import math
 import os
 import random
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from scorelake import config as C
-from scorelake.ml.preprocess import FittedPreprocessor, fit_preprocessor, load_json, save_json
+from scorelake.ml.preprocess import feature_names, load_json, save_json
 from scorelake.operators.evaluation import roc_auc
 
 KEYS = ["tiers_client", "periode_trt"]
@@ -44,33 +43,30 @@ def split_column() -> F.Column:
 class ModelData:
     """Preprocessed, assembled rows of every split with keys and label."""
 
-    def __init__(self, df: DataFrame, prep: FittedPreprocessor, ratio: int, lineage: dict):
+    def __init__(self, df: DataFrame, prep: PipelineModel, ratio: int):
         self.df = df
         self.prep = prep
         self.ratio = ratio
-        self.lineage = lineage
 
     @property
     def features(self) -> list[str]:
-        return self.prep.feature_names
+        return feature_names(self.prep)
 
     def split(self, name: str) -> DataFrame:
         return self.df.filter(F.col("split") == name)
 
+    def train(self) -> DataFrame:
+        """The labelled rows of the training months."""
+        return self.split("train").filter(F.col("label").isNotNull())
 
-def prepare(matrix: DataFrame, numeric: list[str], categorical: list[str], zero_fill: list[str],
-            cap_cols: list[str], median_cols: list[str], lineage: dict) -> ModelData:
-    """Fit preprocessing on training months and apply it to all splits."""
-    m = matrix.withColumn("split", split_column()).filter(F.col("split").isNotNull())
-    train = m.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    prep = fit_preprocessor(train, KEYS + ["label", "split"], numeric, categorical, zero_fill, cap_cols,
-                            median_cols)
+
+def prepare(matrix: DataFrame, chain: Pipeline) -> ModelData:
+    """Fit preprocessing on the labelled rows of the split "train" and apply it to all."""
+    train = matrix.filter((F.col("split") == "train") & F.col("label").isNotNull())
+    prep = chain.fit(train)
     c = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()[0]
     ratio = int(c["n0"] // c["n1"]) if c["n1"] else 1
-    out = prep.transform(m)
-    assembler = VectorAssembler(inputCols=prep.feature_names, outputCol="features", handleInvalid="error")
-    out = assembler.transform(out)
-    return ModelData(out, prep, max(ratio, 1), lineage)
+    return ModelData(prep.transform(matrix), prep, max(ratio, 1))
 
 
 ROWS_PER_TRAINING_PARTITION = 1_000_000
@@ -108,7 +104,7 @@ def gbt(preset: str | dict, ratio: int, seed: int = 42, **over) -> tuple[GBTClas
 def fit_boosted(data: ModelData, preset: str | dict = "final", seed: int = 42, **over):
     """Fit weighted boosted trees on the training months."""
     est, w = gbt(preset, data.ratio, seed, **over)
-    train = with_weight(training_rows(data.split("train").filter(F.col("label").isNotNull())), w)
+    train = with_weight(training_rows(data.train()), w)
     return est.fit(train), w
 
 
@@ -128,7 +124,7 @@ def fit_logistic(data: ModelData, c: float = 0.1, max_iter: int = 1000):
     """L2 logistic regression on standardised features with balanced class
     weights; regParam = 1 / (C x total weight) matches an unscaled penalty
     of 1 / (2C) on the summed log-loss."""
-    train = data.split("train").filter(F.col("label").isNotNull())
+    train = data.train()
     cnt = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()[0]
     n0, n1 = cnt["n0"], cnt["n1"]
     n = n0 + n1
@@ -141,7 +137,7 @@ def fit_logistic(data: ModelData, c: float = 0.1, max_iter: int = 1000):
 
 def fit_forest(data: ModelData, trees: int = 100, depth: int = 10, seed: int = 42):
     """Random forest with balanced class weights."""
-    train = training_rows(data.split("train").filter(F.col("label").isNotNull()))
+    train = training_rows(data.train())
     cnt = train.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")).collect()[0]
     n0, n1 = cnt["n0"], cnt["n1"]
     n = n0 + n1
@@ -151,16 +147,17 @@ def fit_forest(data: ModelData, trees: int = 100, depth: int = 10, seed: int = 4
     return rf.fit(train)
 
 
-def save_model(spark, model, prep: FittedPreprocessor, path: str, meta: dict | None = None) -> None:
-    """Persist the fitted model, its preprocessing and metadata."""
-    PipelineModel(stages=[model]).write().overwrite().save(os.path.join(path, "model"))
-    prep.save(spark, os.path.join(path, "preprocessing"))
-    save_json(spark, dict(meta or {}, stage=f"0_{model.uid}"), os.path.join(path, "meta"))
+def save_model(spark, model, prep: PipelineModel, path: str, meta: dict | None = None) -> None:
+    """Store preprocessing and model as one pipeline, with metadata."""
+    stages = [*prep.stages, model]
+    PipelineModel(stages=stages).write().overwrite().save(os.path.join(path, "model"))
+    last = str(len(stages) - 1).zfill(len(str(len(stages))))
+    save_json(spark, dict(meta or {}, stage=f"{last}_{model.uid}"), os.path.join(path, "meta"))
 
 
-def load_model(spark, path: str) -> tuple[PipelineModel, FittedPreprocessor]:
-    return (PipelineModel.load(os.path.join(path, "model")),
-            FittedPreprocessor.load(spark, os.path.join(path, "preprocessing")))
+def load_model(spark, path: str) -> PipelineModel:
+    """The stored pipeline: it turns raw rows of the model matrix into scores."""
+    return PipelineModel.read().session(spark).load(os.path.join(path, "model"))
 
 
 def model_stage_path(spark, path: str) -> str:
@@ -181,21 +178,5 @@ def random_settings(trials: int, seed: int = 42) -> list[dict]:
     return out
 
 
-def fit_all(jobs, parallelism: int = 8) -> list:
-    """Fit several (estimator, DataFrame) pairs concurrently.
-
-    Boosting runs one small Spark job per tree level, so a single fit
-    leaves most of the cluster idle between jobs; submitting independent
-    fits from a thread pool keeps the executors busy.  Results keep the
-    input order.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [pool.submit(est.fit, df) for est, df in jobs]
-        return [f.result() for f in futures]
-
-
 def fingerprint(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
-
-

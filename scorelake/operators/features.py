@@ -229,15 +229,16 @@ def crm_key_per_row(spine: DataFrame, profiles: DataFrame) -> DataFrame:
     return spine.join(p.select(*KEYS, "id_tiers_siebel"), KEYS, "left")
 
 
-def tickets_as_of(spine_keyed: DataFrame, tickets: DataFrame) -> DataFrame:
+def tickets_as_of(spine_keyed: DataFrame, tickets: DataFrame, created_before: bool = False) -> DataFrame:
     """Ticket rows known at each spine row's cutoff: same CRM key, snapshot
-    and creation no later than the cutoff, and for each ticket only the rows
-    of its latest such snapshot.  Later snapshots change nothing."""
+    and creation no later than the cutoff (with ``created_before``, creation
+    strictly before it), and for each ticket only the rows of its latest such
+    snapshot.  Later snapshots change nothing."""
     s = spine_keyed.filter(F.col("id_tiers_siebel").isNotNull()) \
         .select(*KEYS, "cutoff", F.col("id_tiers_siebel").alias("__crm"))
     t = tickets.withColumn("__ticket", F.trim("id_demande")).withColumnRenamed("periode_trt", "__snapshot")
-    cond = ((s["__crm"] == t["id_tiers_siebel"]) & (t["date_trt_extr"] <= s["cutoff"])
-            & (t["date_creation"] <= s["cutoff"]))
+    created = t["date_creation"] < s["cutoff"] if created_before else t["date_creation"] <= s["cutoff"]
+    cond = (s["__crm"] == t["id_tiers_siebel"]) & (t["date_trt_extr"] <= s["cutoff"]) & created
     j = s.join(t, cond, "inner")
     latest = F.max("date_trt_extr").over(Window.partitionBy(*KEYS, "__ticket"))
     return j.withColumn("__latest", latest).filter(F.col("date_trt_extr") == F.col("__latest")) \

@@ -170,7 +170,7 @@ def ticket_block(keyed_spine: DataFrame, service: DataFrame, complaints: DataFra
 
 
 def tickets_per_row(keyed_spine: DataFrame, tickets: DataFrame, measures) -> DataFrame:
-    rows = G.tickets_as_of(keyed_spine, tickets)
+    rows = G.tickets_as_of(keyed_spine, tickets, created_before=True)
     return rows.groupBy(*KEYS).agg(*measures)
 
 

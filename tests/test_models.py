@@ -2,17 +2,20 @@
 
 import os
 
+import numpy as np
+import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from scorelake.ml import preprocess as P
 from scorelake.ml import training as M
+from scorelake.ml.boosting import fit_many, fit_trees, margins, score_many
 from scorelake.plans import modeling
 
 
 def test_boosted_model_beats_chance_on_the_test_month(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     data = modeling.model_data(spark, root)
-    # Preprocessing state was learned on training months only.
-    assert set(data.prep.state["numeric"]) and "caps" in data.prep.state
     small = dict(rounds=30, depth=3, step=0.1, rows=0.8, cols=0.8, weight=lambda r: r / 4)
     model, _ = M.fit_boosted(data, small)
     test = M.probability(model, data.split("test"))
@@ -24,13 +27,100 @@ def test_boosted_model_beats_chance_on_the_test_month(spark, data_dir):
     assert a.join(b, "tiers_client").filter(F.col("p0") != F.col("p1")).count() == 0
 
 
-def test_preprocessing_ignores_other_months(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.01")
-    mx = modeling.model_matrix(spark, root)
-    numeric = ["revenu_mensuel", "nb_credits"]
-    base = M.prepare(mx, numeric, [], ["nb_credits"], numeric, ["revenu_mensuel"], {})
-    # Changing rows of the test month must not change any fitted statistic.
-    changed = mx.withColumn("revenu_mensuel", F.when(F.col("periode_trt") == "122025", F.lit(1e9))
-                            .otherwise(F.col("revenu_mensuel")))
-    other = M.prepare(changed, numeric, [], ["nb_credits"], numeric, ["revenu_mensuel"], {})
-    assert base.prep.state == other.prep.state
+def test_model_inputs(spark, data_dir):
+    """Interactions are among them, companies can't be told, and nothing is missing."""
+    data = modeling.model_data(spark, os.path.join(data_dir, "sf0.01"))
+    assert {*P.RATIOS, *P.AT_LEAST, "score_engagement"} <= set(data.features)
+    assert not set(data.features) & {*modeling.COMPANY_INDICATORS, "label", "split", "tiers_client"}
+    assert data.df.select(*[F.count_if(F.col(f"`{c}`").isNull()).alias(str(k)) for k, c in enumerate(data.features)]).first() \
+        == tuple([0] * len(data.features))
+
+
+def small_matrix(spark):
+    rows = [(str(k), "train" if k < 101 else "test", k % 2, float(k) if k % 10 else None, None if k % 4 == 0 else 2 * k,
+             ["L'un", "b\\c", " b\\c ", "", None, "rare"][k % 6] if k != 7 else "once") for k in range(120)]
+    return spark.createDataFrame(rows, "id string, split string, label int, a double, b int, c string")
+
+
+def small_chain(**over):
+    return P.preprocessing(["id", "split", "label"], ["a", "b"], ["c"], ["b"], ["a", "b"], ["a"], interact=False, **over)
+
+
+def test_chain_by_hand(spark, tmp_path):
+    data = M.prepare(small_matrix(spark), small_chain(left_out=("c=rare",)))
+    train = [float(k) for k in range(101) if k % 10]
+    cap, cap_b = np.quantile(train, 0.99), np.quantile([0.0 if k % 4 == 0 else 2.0 * k for k in range(101)], 0.99)
+    assert data.features == ["b", "a", "c=INCONNU", "c=b\\c", "c=L'un", "c=once", "c=<unseen>"]
+    rows = {int(r.id): r for r in data.df.collect()}
+    assert rows[110].a == np.median(np.minimum(train, cap))
+    assert rows[119].a == pytest.approx(cap) and rows[119].b == pytest.approx(cap_b) and rows[4].b == 0
+    assert rows[6].features.toArray()[2:].tolist() == [0, 0, 1, 0, 0]
+    assert rows[3].features.toArray()[2:].tolist() == [1, 0, 0, 0, 0]
+    data.prep.save(str(tmp_path / "chain"))
+    again = PipelineModel.load(str(tmp_path / "chain")).transform(small_matrix(spark))
+    assert sorted(map(str, again.collect())) == sorted(map(str, data.df.collect()))
+
+
+def test_interactions_by_hand(spark):
+    names = sorted({c for pair in P.RATIOS.values() for c in pair} | {"score_risque", "flag_sav_actif", "nb_demandes"})
+    values = {"total_nb_impaye": 3, "nb_credits": 4, "nb_sav": 1, "moy_mt_init_brut": 800, "nb_campagnes": 0, "nb_contacts_total": 0,
+              "anciennete_annees": None, "moy_nbr_ech_rest": 5, "moy_duree_initiale": 48, "total_solde_impaye": 10,
+              "score_risque": 2, "flag_sav_actif": 1, "nb_demandes": 6}
+    row = spark.createDataFrame([tuple(None if values[c] is None else float(values[c]) for c in names)],
+                                ", ".join(f"{c} double" for c in names))
+    got = P.interactions().transform(row).first().asDict()
+    assert {c: got[c] for c in got if c not in names} == {
+        "ratio_impaye_credit": 0.75, "ratio_sav_credit": 0.25, "mt_moyen_par_credit": 200.0, "ratio_campagnes_contacts": 0.0,
+        "intensite_sav": 0.0, "ratio_echeances_rest": 0.1042, "ratio_solde_impaye": 0.0125, "flag_client_risque": 1.0,
+        "flag_multi_credits": 1.0, "score_engagement": 2.0}
+
+
+def test_preprocessing_ignores_other_months(spark):
+    matrix = small_matrix(spark)
+    # Changing rows outside training must not change anything that is learnt.
+    changed = matrix.withColumns({"a": F.when(F.col("split") == "test", 1e9).otherwise(F.col("a")),
+                                  "c": F.when(F.col("split") == "test", "new").otherwise(F.col("c"))})
+    learnt = [[s.getStatement() for s in M.prepare(m, small_chain()).prep.stages[:-1]] for m in (matrix, changed)]
+    assert learnt[0] == learnt[1]
+
+
+def brute_tree(x, g, h, depth, rows):
+    """The best split by trying every value, then the same below."""
+    if depth:
+        score = lambda m: g[m].sum() ** 2 / (h[m].sum() + 1)
+        tries = [(score(rows & (x[:, f] <= v)) + score(rows & (x[:, f] > v)) - score(rows), -f, -v)
+                 for f in range(x.shape[1]) for v in np.unique(x[rows, f])[:-1]]
+        if tries and max(tries)[0] > 1e-9:
+            _, f, v = max(tries)
+            below = x[:, -f] <= -v
+            return brute_tree(x, g, h, depth - 1, rows & below) + brute_tree(x, g, h, depth - 1, rows & ~below)
+    return np.where(rows, -g[rows].sum() / (h[rows].sum() + 1), 0)
+
+
+def test_trees_equal_exhaustive_splits():
+    rng = np.random.default_rng(1)
+    x = rng.integers(0, 9, (80, 3)).astype(float)
+    y = (rng.random(80) < 0.1 + 0.08 * x[:, 1]).astype(float)
+    counts = np.where(y == 1, 3.0, 1.0)
+    share = (counts * y).sum() / counts.sum()
+    want = np.full(80, np.log(share / (1 - share)))
+    for _ in range(4):
+        p = 1 / (1 + np.exp(-want))
+        want += 0.5 * brute_tree(x, counts * (p - y), counts * p * (1 - p), 2, np.ones(80, bool))
+    assert margins(fit_trees(x, y, weight=3.0, rounds=4, depth=2, step=0.5), x) == pytest.approx(want)
+
+
+def test_models_side_by_side(spark):
+    """Each model equals one fitted alone, in the order of the settings."""
+    data = M.prepare(small_matrix(spark), small_chain())
+    settings = [dict(rounds=r, depth=2, step=0.3, rows=0.8, cols=0.7, weight=2.0, seed=s) for r, s in [(3, 1), (9, 2), (5, 3)]]
+    train = data.train().select("id", "label", "features")
+    models = fit_many(train, settings)
+    assert [len(m["leaves"]) for m in models] == [3, 9, 5]
+    alone = fit_many(train.repartition(5), settings[1:2])[0]
+    scored = {(r.model, r.id): r.probability for r in score_many(data.df.select("id", "label", "features"), models).collect()}
+    assert len(scored) == 360
+    for r in data.df.select("id", "features").collect():
+        x = r.features.toArray().astype(np.float32).astype(float)[None]
+        assert scored[1, r.id] == pytest.approx(1 / (1 + np.exp(-margins(alone, x)[0])))
+    assert len(fit_many(train, settings[:1], max_rows=20)) == 1
