@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from scorelake import config as C
-from scorelake.functions.parse import parse_int, parse_number, parse_timestamp
+from scorelake.functions.parse import blank_to_null, parse_int, parse_number, parse_timestamp
 
 
 def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None,
@@ -44,22 +44,20 @@ def coherent_dates(event: Column, cutoff: Column) -> Column:
     return event.isNull() | cutoff.isNull() | (cutoff >= event)
 
 
-def plausible_ranges(df: DataFrame, bounds: dict[str, tuple]) -> DataFrame:
-    """Keep rows whose values lie inside inclusive bounds."""
-    cond = None
-    for c, (lo, hi) in bounds.items():
-        b = F.col(c).between(lo, hi)
-        cond = b if cond is None else cond & b
-    return df.filter(cond)
-
-
-# Plausible bounds used by the exploration queries.
+# Plausible bounds of the extracts' numbers, inclusive.
 PLAUSIBLE_BOUNDS = {
-    "age_client": (18, 100), "revenu_mensuel": (1, 100_000), "taux_credit": (0, 50),
-    "mt_init_brut": (1_000, 500_000), "mensualite": (100, 20_000),
+    "customer_profiles": {"age_client": (18, 100), "revenu_mensuel": (1, 100_000)},
+    "credit_contracts": {"taux_credit": (0, 50), "mt_init_brut": (1_000, 500_000), "mensualite": (100, 20_000)},
 }
 
 
+def value_check(column: str, low: float, high: float) -> Column:
+    """What a raw text is as a number: missing, unreadable, outside its bounds or plausible."""
+    number = parse_number(column)
+    return (F.when(blank_to_null(column).isNull(), "missing").when(number.isNull(), "unreadable")
+            .when(number.between(low, high), "plausible").otherwise("outside"))
+
+
 def filter_values(df: DataFrame, col: str, keep=None, exclude=None) -> DataFrame:
     """IN / NOT IN filters; NULL passes neither."""
     out = df

@@ -43,6 +43,22 @@ def point_in_time_join(spine: DataFrame, events: DataFrame, key: str, cutoff: st
     return spine.join(e, cond, how).drop("__k")
 
 
+def in_span_before(rows: DataFrame, events: DataFrame, key: str, cutoff: str, ts: str, days: int) -> DataFrame:
+    """Every event of the same key before the row's cutoff, by more than 0 and at most
+    ``days`` times 24 hours.
+
+    Events are matched by key and by the stretch of ``days`` that they fall into; a row
+    looks into the two stretches that its span touches.  So a key's history isn't
+    compared with all of its rows, however long it grows."""
+    span = days * 86_400_000_000
+    at = {c: F.unix_micros(F.col(c).cast("timestamp")) for c in (cutoff, ts)}
+    stretch = F.floor(at[cutoff] / span)
+    left = rows.withColumns({"__end": at[cutoff], "__stretch": F.explode(F.array(stretch - 1, stretch))})
+    right = events.withColumns({"__at": at[ts], "__stretch": F.floor(at[ts] / span)})
+    gap = F.col("__end") - F.col("__at")
+    return left.join(right, [key, "__stretch"]).filter((gap > 0) & (gap <= span)).drop("__end", "__at", "__stretch")
+
+
 def restrict_to_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Semi join: rows whose key is in the id list (no duplication)."""
     return df.join(ids.select(key), on=key, how="left_semi")

@@ -11,6 +11,7 @@ from scorelake.operators.relational import hash_order, union_all
 from scorelake.plans.inputs import Panel
 from scorelake.session import folder_path
 from scorelake.sources.readers import read_raw
+from scorelake.sources.releases import part_name
 from scorelake.sources.schemas import CENSUS_KEYS, PANEL_TABLES, RAW_COLUMNS, RAW_TABLES, raw_schema
 from scorelake.sources.writers import parquet_write, store_table
 
@@ -64,7 +65,8 @@ CLEANERS = {
 def ingest_raw(spark: SparkSession, root: str, target: str, tables=RAW_TABLES) -> DataFrame:
     """Copy raw tables unchanged into ``target`` (one folder per table),
     partitioned by period where the table has one, and return the row-count
-    manifest plus a 'total' row.  A rerun overwrites.
+    manifest plus a 'total' row.  A rerun overwrites.  The period stays in the
+    files too: as a folder's name alone, a blank one would come back as NULL.
 
     Counts come from the stored copy, so the manifest describes what was
     written.
@@ -72,9 +74,11 @@ def ingest_raw(spark: SparkSession, root: str, target: str, tables=RAW_TABLES) -
     counts = []
     for t in tables:
         df = read_raw(spark, root, t)
-        part = ["periode_trt"] if "periode_trt" in RAW_COLUMNS[t] else None
         path = f"{target}/{t}"
-        parquet_write(df, path, partition_by=part)
+        if "periode_trt" in RAW_COLUMNS[t]:
+            parquet_write(df.withColumn("part", part_name(F.col("periode_trt"))), path, partition_by=["part"])
+        else:
+            parquet_write(df, path)
         stored = spark.read.schema(raw_schema(t)).parquet(path)
         counts.append(stored.select(F.lit(t).alias("table_name"),
                                     F.count(F.lit(1)).alias("row_count")).groupBy("table_name")
@@ -205,42 +209,33 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return c.filter(F.col("n1") > 0).select(F.inline(arr))
 
 
-def quality_gate(spine_rows: DataFrame, expected: dict, enforce: bool = False) -> DataFrame:
-    """Checks on the spine that fixes the mart's grain: rows, positives,
-    duplicated keys and distinct periods against expected values.
+def quality_gate(spine_rows: DataFrame, expected: dict) -> DataFrame:
+    """Checks on the rows (tiers_client, periode_trt, label, cutoff) that fix the mart's
+    grain: rows, positives, customer-months with conflicting rows, and distinct periods,
+    against expected values.  Equal rows count once."""
+    per_key = spine_rows.distinct().groupBy("tiers_client", "periode_trt").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("positives"))
+    observed = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum("positives"), F.lit(0)).alias("positives"),
+                           F.count_if(F.col("n") > 1).alias("duplicate_keys"), F.count_distinct("periode_trt").alias("periods"))
+    checks = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("observed"),
+                                F.lit(expected.get(c)).cast("long").alias("expected"))
+                       for c in ["rows", "positives", "duplicate_keys", "periods"]])
+    return observed.select(F.inline(checks)).withColumn("passed", F.col("observed") == F.col("expected"))
 
-    With ``enforce`` a failing check with an expected value fails the job
-    (the error is raised when the result is computed).
-    """
-    dup = (spine_rows.groupBy("tiers_client", "periode_trt").agg(F.count(F.lit(1)).alias("n"))
-           .agg(F.count_if(F.col("n") > 1).alias("dups")))
-    base = spine_rows.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("label") == 1).alias("positives"),
-                          F.count_distinct("periode_trt").alias("periods"))
-    observed = {**base.collect()[0].asDict(), "duplicate_keys": dup.collect()[0]["dups"]}
-    rows = []
-    for name in ["rows", "positives", "duplicate_keys", "periods"]:
-        exp = expected.get(name)
-        obs = int(observed[name] or 0)
-        rows.append((name, obs, exp, None if exp is None else obs == exp))
-    out = spine_rows.sparkSession.createDataFrame(
-        rows, "check_name string, observed long, expected long, passed boolean")
-    if enforce:
-        out = out.withColumn("passed", F.when(F.col("passed") == F.lit(False),
-                                              F.raise_error(F.concat(F.lit("quality check failed: "),
-                                                                     F.col("check_name"))))
-                             .otherwise(F.col("passed")).cast("boolean"))
-    return out
-
-
-def mart_quality_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Quality report of the label rows (repeats kept): expected 0 duplicated
-    keys and 13 periods; row and positive counts are reported only."""
+
+def passes(report: DataFrame) -> bool:
+    """Whether no check with an expected value failed."""
+    return report.filter(~F.col("passed")).isEmpty()
+
+
+def mart_quality_gate(spark: SparkSession, root: str, rows: int | None = None, positives: int | None = None) -> DataFrame:
+    """Report on the label table: no customer-month may have conflicting cutoffs or labels,
+    and 13 periods must be there.  No mart is stored or published when a check fails."""
     raw = read_raw(spark, root, "subscription_flags")
-    rows = (raw.filter(F.col("tiers_client").isNotNull() & F.col("periode_trt").isNotNull())
-            .select("tiers_client", F.trim("periode_trt").alias("periode_trt"),
-                    cleaning.parse_int("flag_transfo").alias("label")))
-    return quality_gate(rows, {"rows": None, "positives": None, "duplicate_keys": 0, "periods": 13})
+    spine = (raw.filter(F.col("tiers_client").isNotNull() & F.col("periode_trt").isNotNull())
+             .select("tiers_client", F.trim("periode_trt").alias("periode_trt"),
+                     cleaning.parse_int("flag_transfo").alias("label"), cleaning.parse_timestamp("date_trt_extr").alias("cutoff")))
+    return quality_gate(spine, {"rows": rows, "positives": positives, "duplicate_keys": 0, "periods": 13})
 
 
 def case_control_sample(spark: SparkSession, root: str, n_controls: int = 5000, seed: int = 42) -> DataFrame:

@@ -13,6 +13,7 @@ from scorelake.operators import features as G
 from scorelake.operators.contacts import contact_features as _contact_features
 from scorelake.operators.contacts import contact_lifetime as _contact_lifetime
 from scorelake.operators.relational import latest_per_key
+from scorelake.plans.cleaning import mart_quality_gate, passes
 from scorelake.plans.inputs import Panel
 from scorelake.session import checkpoint_dir, folder_path
 from scorelake.sources.writers import store_table
@@ -87,9 +88,9 @@ def risk_features(spark: SparkSession, root: str) -> DataFrame:
     spine row."""
     p = Panel(spark, root)
     sp = p.spine()
-    prof = latest_per_key(cleaning.typed_profiles(p.raw("customer_profiles")), KEYS,
-                          [("date_ent_relation", True, True), ("date_trt_extr", True, True),
-                           ("id_tiers_siebel", False, True)])
+    # What is left of a tie goes by the remaining columns in turn: CRM key, age, income.
+    prof = latest_per_key(p.profiles().select(*KEYS, "id_tiers_siebel", "age_client", "revenu_mensuel", "date_ent_relation",
+                                              "date_trt_extr"), KEYS, [("date_ent_relation", True, True), ("date_trt_extr", True, True)])
     con = p.contracts().groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("nb_credits"),
         F.avg(F.coalesce("mensualite", F.lit(0.0))).alias("moy_mensualite"),
@@ -225,8 +226,11 @@ def build_feature_mart(p: Panel, scope: str = "as_of") -> DataFrame:
 
 def feature_mart(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature mart, store it partitioned by period, and return
-    the stored table."""
+    the stored table.  If the label table fails its checks, the stored mart
+    stays as it was and the new rows are returned unstored."""
     mart = build_feature_mart(Panel(spark, root))
+    if not passes(mart_quality_gate(spark, root)):
+        return mart
     path = folder_path(spark, root, "layers", "feature_mart")
     return store_table(mart, path, partition_by=["periode_trt"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from scorelake import config as C
 from scorelake.operators import evaluation as E
 from scorelake.operators import targeting as T
+from scorelake.operators.calibration import calibrated
 from scorelake.operators.contacts import contacts_before_cutoff
 from scorelake.operators.ranking import quantile_values
 from scorelake.plans.inputs import Panel
@@ -275,3 +276,12 @@ def backtest_auc(spark: SparkSession, root: str) -> DataFrame:
     return bt.select(F.col("auc").alias("backtest_auc"), t.alias("test_auc"),
                      (t - F.col("auc")).alias("gap"),
                      F.coalesce(F.col("n_pos"), F.lit(0)).cast("long").alias("n_positive_backtest"))
+
+
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Subscription probabilities of the month to score, learnt from the scores and labels
+    of the validation month."""
+    rows = contact_scores(Panel(spark, root))
+    known = rows.filter((F.col("periode_trt") == C.VALIDATION_PERIOD) & F.col("label").isNotNull())
+    scored = rows.filter(F.col("periode_trt") == C.SCORE_PERIOD).select("tiers_client", "score")
+    return calibrated(scored, known.select("score", "label")).select("tiers_client", "score", "probability")

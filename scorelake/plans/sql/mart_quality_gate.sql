@@ -1,5 +1,6 @@
 WITH l AS (
-  SELECT tiers_client, trim(periode_trt) AS periode_trt,
+  SELECT DISTINCT tiers_client, trim(periode_trt) AS periode_trt,
+         try_strptime(nullif(trim(date_trt_extr), ''), '%d%b%Y:%H:%M:%S') AS cutoff,
          CASE WHEN regexp_full_match(trim(flag_transfo), '[+-]?[0-9]+') THEN CAST(trim(flag_transfo) AS INTEGER) END AS label
   FROM subscription_flags WHERE tiers_client IS NOT NULL AND periode_trt IS NOT NULL
 ),

@@ -7,9 +7,9 @@ num AS (
 txt AS (
   SELECT unnest(['date_trt_extr','csp_mkt','secteur_activite','civilite_client','prem_produit','canal_ent_relation','type_client',
                  'activite_profession','dernier_evt','type_prel_prioritaire','date_ent_relation','date_dernier_evt','date_embauche']) AS column_name,
-         unnest([date_trt_extr IS NULL, csp_mkt IS NULL, secteur_activite IS NULL, civilite_client IS NULL, prem_produit IS NULL,
+         unnest([try_strptime(nullif(trim(date_trt_extr), ''), '%d%b%Y:%H:%M:%S') IS NULL, csp_mkt IS NULL, secteur_activite IS NULL, civilite_client IS NULL, prem_produit IS NULL,
                  canal_ent_relation IS NULL, type_client IS NULL, activite_profession IS NULL, dernier_evt IS NULL,
-                 type_prel_prioritaire IS NULL, date_ent_relation IS NULL, date_dernier_evt IS NULL, date_embauche IS NULL]) AS is_null
+                 type_prel_prioritaire IS NULL, try_strptime(nullif(trim(date_ent_relation), ''), '%d%b%Y:%H:%M:%S') IS NULL, try_strptime(nullif(trim(date_dernier_evt), ''), '%d%b%Y:%H:%M:%S') IS NULL, try_strptime(nullif(trim(date_embauche), ''), '%d%b%Y:%H:%M:%S') IS NULL]) AS is_null
   FROM p)
 SELECT column_name, CAST(count(*) FILTER (WHERE is_null) AS BIGINT) AS n_null, true AS is_numeric FROM num
 GROUP BY 1 HAVING count(*) FILTER (WHERE is_null) > 0

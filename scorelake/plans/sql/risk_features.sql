@@ -2,8 +2,10 @@ WITH {common},
 p AS (SELECT tiers_client, trim(periode_trt) AS periode_trt, id_tiers_siebel, CASE WHEN regexp_full_match(trim(revenu_mensuel), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(revenu_mensuel) AS DOUBLE) END AS income,
              try_strptime(nullif(trim(date_ent_relation), ''), '%d%b%Y:%H:%M:%S') AS rel,
              row_number() OVER (PARTITION BY tiers_client, trim(periode_trt)
-               ORDER BY try_strptime(nullif(trim(date_ent_relation), ''), '%d%b%Y:%H:%M:%S') DESC NULLS LAST, try_strptime(nullif(trim(date_trt_extr), ''), '%d%b%Y:%H:%M:%S') DESC NULLS LAST, id_tiers_siebel ASC NULLS LAST) AS rn
-      FROM customer_profiles WHERE tiers_client IS NOT NULL),
+               ORDER BY try_strptime(nullif(trim(date_ent_relation), ''), '%d%b%Y:%H:%M:%S') DESC NULLS LAST, try_strptime(nullif(trim(date_trt_extr), ''), '%d%b%Y:%H:%M:%S') DESC NULLS LAST, id_tiers_siebel ASC NULLS LAST,
+               CASE WHEN regexp_full_match(trim(age_client), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(age_client) AS DOUBLE) END ASC NULLS LAST, CASE WHEN regexp_full_match(trim(revenu_mensuel), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(revenu_mensuel) AS DOUBLE) END ASC NULLS LAST) AS rn
+      FROM customer_profiles WHERE tiers_client IS NOT NULL
+        AND NOT coalesce(try_strptime(nullif(trim(date_trt_extr), ''), '%d%b%Y:%H:%M:%S') < try_strptime(nullif(trim(date_ent_relation), ''), '%d%b%Y:%H:%M:%S'), false)),
 c AS (SELECT tiers_client, trim(periode_trt) AS periode_trt, count(*) AS n,
              avg(coalesce(CASE WHEN regexp_full_match(trim(mensualite), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(mensualite) AS DOUBLE) END, 0)) AS mens, avg(CASE WHEN regexp_full_match(trim(mt_cap_rest), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(mt_cap_rest) AS DOUBLE) END) AS cap, avg(CASE WHEN regexp_full_match(trim(mt_init_brut), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(mt_init_brut) AS DOUBLE) END) AS brut,
              max(CASE WHEN CASE WHEN regexp_full_match(trim(nb_impaye), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(nb_impaye) AS DOUBLE) END > 0 THEN 1 ELSE 0 END) AS a, max(CASE WHEN CASE WHEN regexp_full_match(trim(mt_encours_ctx), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN CAST(trim(mt_encours_ctx) AS DOUBLE) END > 0 THEN 1 ELSE 0 END) AS c

@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def parquet_write(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  dynamic_partitions: bool = False) -> None:
-    """Overwrite Snappy Parquet, optionally partitioned.
-
-    With ``dynamic_partitions`` only the partitions present in ``df`` are
-    replaced; the others stay untouched.
-    """
+def parquet_write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Overwrite Snappy Parquet, optionally partitioned."""
     if partition_by:
         # Adaptive rebalancing: output partitions sized to the data, rows of
         # one partition value kept together (one file per value when small,
         # split evenly when large).
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("compression", "snappy")
-    if dynamic_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -49,14 +42,3 @@ def store_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     text) and the original column order."""
     parquet_write(df, path, partition_by=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def publish_layers(views: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None,
-                   database: str | None = None) -> None:
-    """Expose cleaned and feature layers as temporary views and store the
-    mart-like outputs as managed tables (overwritten)."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    for name, df in (tables or {}).items():
-        full = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").saveAsTable(full)

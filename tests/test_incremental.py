@@ -82,23 +82,3 @@ def test_latest_per_key_matches_window_on_a_hot_key(spark):
     from scorelake.operators.relational import _latest_per_key_window
     slow = sorted(map(tuple, _latest_per_key_window(df, ["k"], order).collect()))
     assert fast == slow == [("cold", 1, None, 2.0), ("hot", 6, "v0", 0.0)]
-
-
-def test_period_refresh_touches_only_its_period(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    layer = tempfile.mkdtemp(prefix="layer-")
-    try:
-        for t in layers.LAYER_TABLES:
-            layers.parquet_write(layers.cleaned_for(spark, root, t, exclude="012026"), f"{layer}/{t}",
-                                 partition_by=["part"])
-        other = f"{layer}/subscription_flags/part=122025"
-        before = {f: open(os.path.join(other, f), "rb").read() for f in os.listdir(other)}
-        layers.refresh_period(spark, root, layer, "012026")
-        layers.refresh_period(spark, root, layer, "012026")
-        after = {f: open(os.path.join(other, f), "rb").read() for f in os.listdir(other)}
-        assert before == after
-        got = spark.read.parquet(f"{layer}/subscription_flags").drop("part")
-        full = layers.cleaned_for(spark, root, "subscription_flags").drop("part")
-        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
-    finally:
-        shutil.rmtree(layer, ignore_errors=True)
