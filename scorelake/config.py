@@ -46,6 +46,13 @@ PRODUCT_FAMILIES = {
     "renouvelable": "RENOUVELABLE",
 }
 
+# How contract numbers are summed up per customer and month.  The first means leave NULL
+# out; the others, and the totals, count it as 0.
+CONTRACT_MEANS = ["mt_init_brut", "mt_cap_rest", "montant_bien_ttc", "taux_credit", "duree_initiale", "duree_actuelle",
+                  "nbr_ech_rest"]
+CONTRACT_MEANS_WITH_ZERO = ["mt_apport_ttc", "mt_rachat_tot", "mt_vr", "mt_dg", "mensualite", "mensualite_av_der", "differe"]
+CONTRACT_TOTALS = ["nb_impaye", "nb_impaye_regle", "solde_impaye"]
+
 # Service-request status groups (exact upper-cased values).
 STATUS_ACTIVE = ["OUVERTE", "EN COURS", "EN ATTENTE", "INITIEE", "EN_COURS_TRAITEMENT",
                  "EN_ATTENTE_COMPLEMENT"]
@@ -66,6 +73,9 @@ SERVICE_FLAGS = [
     ("flag_attestation_fin", "sous_categorie", "ATTESTATION"),
     ("flag_report_echeance", "sous_categorie", "REPORT..ECHEANCE"),
 ]
+# A list holds whole values, not keywords.
+SERVICE_STATE_FLAGS = [("flag_sav_actif", "statut_demande", STATUS_ACTIVE), ("flag_sav_cloture", "statut_demande", STATUS_CLOSED),
+                       ("flag_sav_annule", "statut_demande", STATUS_CANCELLED), ("flag_canal_tel", "canal", "TEL")]
 COMPLAINT_FLAGS = [("flag_double_prelevement", "sous_categorie", "DOUBLE..PRELEV")]
 INQUIRY_FLAGS = [
     ("flag_demande_pret", "categorie", "PRET"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from scorelake.functions.dates import elapsed_days
+from scorelake.functions.dates import calendar_days, elapsed_days
 from scorelake.operators.relational import point_in_time_join
 
 
@@ -77,10 +77,11 @@ def contact_features(spine: DataFrame, contacts: DataFrame) -> DataFrame:
         F.coalesce("flag_canal_voice", F.lit(0)).cast("int").alias("flag_canal_voice"))
 
 
-def contact_lifetime(contacts: DataFrame) -> DataFrame:
+def contact_lifetime(contacts: DataFrame, with_days: bool = False) -> DataFrame:
     """Lifetime exposure per customer over all contacts, whatever their date:
     rows, campaigns, SMS and voice sums with NULL as 0, channel flags and
-    the SMS failure rate (100 x failed / received)."""
+    the SMS failure rate (100 x failed / received).  ``with_days`` adds the
+    distinct contact times and the calendar days from first to last."""
     ch = F.upper(F.col("flag_canal"))
 
     def z(c):
@@ -94,9 +95,12 @@ def contact_lifetime(contacts: DataFrame) -> DataFrame:
         F.sum(z("nb_appels_recu_msgvocale_j")).alias("nb_voice_total"),
         F.sum(z("nb_appels_failed_msgvocale_j")).alias("nb_voice_failed"),
         F.max(F.when(ch == "SMS", 1).otherwise(0)).alias("flag_sms"),
-        F.max(F.when(ch == "VOICE", 1).otherwise(0)).alias("flag_voice"))
+        F.max(F.when(ch == "VOICE", 1).otherwise(0)).alias("flag_voice"),
+        *[F.count_distinct("contact_ts").alias("n_contact_days"),
+          calendar_days(F.min("contact_ts"), F.max("contact_ts")).alias("contact_span_days")][:2 * with_days])
     rate = F.when(F.col("nb_sms_total") != 0,
                   F.round(100 * F.col("nb_sms_failed") / F.col("nb_sms_total"), 2))
     return agg.select("tiers_client", "n_contacts", "n_campaigns", "nb_sms_total", "nb_sms_failed",
                       "nb_voice_total", "nb_voice_failed", F.col("flag_sms").cast("int"),
-                      F.col("flag_voice").cast("int"), rate.alias("sms_failure_rate"))
+                      F.col("flag_voice").cast("int"), rate.alias("sms_failure_rate"),
+                      *["n_contact_days", "contact_span_days"][:2 * with_days])

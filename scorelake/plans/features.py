@@ -253,8 +253,9 @@ def build_lake_mart(p: Panel) -> DataFrame:
         calendar_days("date_dernier_evt", at).cast("double").alias("nb_jours_dernier_evt"),
         *indicator_columns(F.upper("csp_mkt"), C.JOB_CLASSES, "csp_"),
         *indicator_columns(F.upper("prem_produit"), C.FIRST_PRODUCTS, "prod_"))
-    con = p.contracts().groupBy(*KEYS).agg(*G.contract_measures())
-    life = _contact_lifetime(p.contacts()).select(
+    con = p.contracts().groupBy(*KEYS).agg(*G.contract_measures(), *G.mode_measures())
+    life = _contact_lifetime(p.contacts(), with_days=True).select(
+        F.col("n_contact_days").alias("nb_jours_cibles"), F.col("contact_span_days").alias("duree_ciblage_jours"),
         "tiers_client", F.col("n_campaigns").alias("nb_campagnes"),
         F.col("n_contacts").alias("nb_contacts_total"), "nb_sms_total", "nb_sms_failed",
         "nb_voice_total", "nb_voice_failed", F.col("flag_voice").alias("flag_canal_voice"))

@@ -11,7 +11,7 @@ SELECT 'age_client' AS feature, g, CASE WHEN regexp_full_match(trim(age_client),
 ),
 e AS (SELECT feature, quantile_cont(x, [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]) FILTER (WHERE g = 't') AS edges FROM n GROUP BY 1),
 b AS (
-  SELECT feature, g, CASE WHEN x IS NOT NULL THEN CAST(len(list_filter(edges, q -> q < x)) AS VARCHAR) END AS bin FROM n JOIN e USING (feature)
+  SELECT feature, g, CASE WHEN x IS NOT NULL THEN CAST(len(list_filter(edges, lambda q: q < x)) AS VARCHAR) END AS bin FROM n JOIN e USING (feature)
   UNION ALL SELECT 'csp_mkt', g, nullif(trim(csp_mkt), '') FROM p WHERE g IS NOT NULL
   UNION ALL SELECT 'secteur_activite', g, nullif(trim(secteur_activite), '') FROM p WHERE g IS NOT NULL
   UNION ALL SELECT 'civilite_client', g, nullif(trim(civilite_client), '') FROM p WHERE g IS NOT NULL
