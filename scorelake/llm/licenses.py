@@ -1,8 +1,9 @@
 """Recognise license texts and notices by their wording.
 
 Three-word sequences that are unique within a template show where a document may hold
-it; the exact differences in wording decide.  Where templates overlap, the one with most
-words in common wins, then the one that, as a zstandard dictionary, saves most bytes.
+it.  Each such block is compressed with the template as a raw zstandard dictionary: the
+more bytes that saves, the better the template explains the block.  In this order, exact
+differences in wording confirm a template or rule it out.
 """
 
 from __future__ import annotations
@@ -131,6 +132,8 @@ MENTION = re.compile(r"licen[sc]e|copyright|all rights reserved|permission (?:is
 GAP = 2
 # Share of the template's words that the passage must have in order, with no more added.
 WORDING = 0.9
+# Of compression.
+LEVEL = 9
 # Words left out or added in one place beyond this are a condition, not a variant.
 CLAUSE = 8
 # A version, a decimal number, a number of clauses or a word.
@@ -174,7 +177,8 @@ class Templates:
     """Templates of three words or more, found by their unique three-word sequences."""
 
     def __init__(self, templates: dict[str, list[str]]):
-        self.plain = zstandard.ZstdCompressor(level=19, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
+        self.primed: dict[int, zstandard.ZstdCompressor] = {}
         self.known = [(name, text, split_words(text)[0]) for name, texts in templates.items() for text in texts]
         self.places: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         self.unique = []
@@ -185,18 +189,27 @@ class Templates:
             for at, triple in enumerate(triples):
                 if count[triple] == 1:
                     self.places[triple].append((k, at))
-        self.seen: dict[tuple, tuple | float | None] = {}
-
-    def saved(self, k: int, passage: str) -> float:
-        """Share of the compressed passage that knowing template ``k`` saves."""
-        if (k, passage) in self.seen:
-            return self.seen[k, passage]
-        data = passage.encode("utf-8", "surrogatepass")
+        self.seen: dict[tuple, tuple | None] = {}
+
+    def remembered(self, how, k: int, what):
+        """``how(k, what)``, kept for blocks that come again and again."""
+        key = how.__name__, k, what
+        if key not in self.seen:
+            if len(self.seen) >= 20_000:
+                self.seen.clear()
+            self.seen[key] = how(k, what)
+        return self.seen[key]
+
+    def saved(self, k: int, block: str) -> tuple[int, float]:
+        """Bytes that knowing template ``k`` saves of the compressed block, and their share."""
+        if k not in self.primed:
+            known = zstandard.ZstdCompressionDict(self.known[k][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            known.precompute_compress(level=LEVEL)
+            self.primed[k] = zstandard.ZstdCompressor(write_content_size=False, dict_data=known)
+        data = block.encode("utf-8", "surrogatepass")
         alone = len(self.plain.compress(data))
-        known = zstandard.ZstdCompressionDict(self.known[k][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        how = zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=known)
-        self.seen[k, passage] = (alone - len(how.compress(data))) / alone
-        return self.seen[k, passage]
+        less = alone - len(self.primed[k].compress(data))
+        return less, less / alone
 
     def compare(self, k: int, words: tuple[str, ...]) -> tuple[int, int, int, str] | None:
         """(first word, end, words that differ, differences) of template ``k`` within
@@ -228,7 +241,7 @@ class Templates:
         for at, triple in enumerate(zip(words, words[1:], words[2:])):
             for k, place in self.places.get(triple, ()):
                 votes[k].append(at - place)
-        found = []
+        blocks = []
         for k, starts in votes.items():
             if 2 * len(starts) < self.unique[k]:
                 continue
@@ -237,22 +250,18 @@ class Templates:
             slack = int((1 - WORDING) * size)
             cuts = [0, *(j for j in range(1, len(starts)) if starts[j] - starts[j - 1] > slack), len(starts)]
             for a, b in zip(cuts, cuts[1:]):
-                if 2 * (b - a) < self.unique[k]:
-                    continue
-                low = max(0, starts[(a + b) // 2] - slack)
-                window = tuple(words[low:starts[(a + b) // 2] + size + slack])
-                if (k, window) not in self.seen:
-                    if len(self.seen) >= 10_000:
-                        self.seen.clear()
-                    self.seen[k, window] = self.compare(k, window)
-                if match := self.seen[k, window]:
-                    start, end = spans[low + match[0]][0], spans[low + match[1] - 1][1]
-                    found.append((match[1] - match[0] - 2 * match[2], self.saved(k, text[start:end]), start, end, k, match[3]))
+                if 2 * (b - a) >= self.unique[k]:
+                    at = starts[(a + b) // 2]
+                    low, high = max(0, at - slack), min(len(words), at + size + slack)
+                    less, share = self.remembered(self.saved, k, text[spans[low][0]:spans[high - 1][1]])
+                    blocks.append((less, share, k, low, high))
         chosen: list[tuple[int, int, str, float, str]] = []
-        # The most words in common first, then the most bytes saved.
-        for _, saved, start, end, k, told in sorted(found, reverse=True):
-            if all(end <= a or b <= start for a, b, *_ in chosen):
-                chosen.append((start, end, self.known[k][0], saved, told))
+        # The template that saves most bytes first; its wording must confirm it.
+        for _, share, k, low, high in sorted(blocks, reverse=True):
+            if match := self.remembered(self.compare, k, tuple(words[low:high])):
+                start, end = spans[low + match[0]][0], spans[low + match[1] - 1][1]
+                if all(end <= a or b <= start for a, b, *_ in chosen):
+                    chosen.append((start, end, self.known[k][0], share, match[3]))
         return sorted(chosen)
 
 
@@ -274,10 +283,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 text = text.as_py() or ""
-                if MENTION.search(text):
-                    found = known.recognise(text)
-                    found += [(*block, None, None, None) for block in unknown_blocks(text, [f[:2] for f in found])]
-                    rows += [(doc, *f) for f in sorted(found, key=lambda f: f[:2])]
+                found = known.recognise(text)
+                found += [(*block, None, None, None) for block in unknown_blocks(text, [f[:2] for f in found])]
+                rows += [(doc, *f) for f in sorted(found, key=lambda f: f[:2])]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
                                              ["doc_id", "start", "end", "license", "saved", "differences"])
 

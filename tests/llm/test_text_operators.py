@@ -198,6 +198,14 @@ def test_licenses(spark):
     assert [(text[r.start:r.end][:8], r.license) for r in rows] == [("Licensed", "Apache-2.0"), ("A licens", None)]
 
 
+def test_every_template_is_found_in_documents(spark):
+    templates = [(name, text) for name, texts in licenses.load_templates().items() for text in texts]
+    docs = spark.createDataFrame([(k, f"Some prose.\n{text}\nMore prose.") for k, (_, text) in enumerate(templates)], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.find_licenses(docs).where("license is not null").orderBy("doc_id", "start", ascending=False).collect()}
+    assert [found[k].license if k in found else text[:200] for k, (_, text) in enumerate(templates)] == [name for name, _ in templates]
+    assert all(0 < r.saved <= 1 for r in found.values())
+
+
 def test_neighbouring_licenses_are_all_found():
     known = licenses.Templates(licenses.load_templates())
     text = ("Dual-licensed:\nLicensed under the MIT License.\nLicensed under the Apache License, Version 2.0.\n"
