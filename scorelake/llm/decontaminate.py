@@ -23,12 +23,14 @@ from scorelake.llm.common import bound_batches, mix, read_table, text_runs, word
 # Items are indexed in parts of so many words; passages are twice as long and start
 # every PART words, so that some passage holds the whole of any part.
 PART = 64
-# Items of fewer words have too few n-grams to compare by share: all their words must
-# be there in order.
+# Items of fewer words are looked up by their whole wording.
 MIN_WORDS = 8
-# Share of a part's highest possible BM25 score, and of the n-grams of either half.
-RETRIEVED, OVERLAP = 0.5, 0.5
+# Share of a part's highest possible BM25 score.
+RETRIEVED = 0.5
 NGRAM = 5
+# Share of the n-grams of a question, and of its answer, that must be there: all of a half
+# of up to so many words, and less the longer it is, down to half of them.
+WHOLE_WORDS, HALF_WORDS = 8, 32
 BLOCK = 32
 # An index covers items of so many characters; more items make more indexes.
 INDEX_CHARS = 20_000_000
@@ -84,10 +86,17 @@ def _ngrams(words: np.ndarray, size: int) -> np.ndarray:
     return joined
 
 
-def question_and_answer(text: str) -> tuple[str, str]:
-    """The last line or sentence is the answer; a single sentence is cut in half."""
+def question_and_answer(text: str) -> list[np.ndarray]:
+    """The words of an item's question and of its answer, the last line or sentence; a
+    single sentence is cut in half."""
     parts = re.match(r"(?s)(.*\S.*(?:\n|[.!?:]\s|[。！？：]))(\s*\S.*)$", text.strip())
-    return (parts[1], parts[2]) if parts else (text[:len(text) // 2], text[len(text) // 2:])
+    halves = [_words(half) for half in parts.groups()] if parts else []
+    return halves if halves and all(map(len, halves)) else np.array_split(_words(text), 2)
+
+
+def required(words: int) -> float:
+    """The share of a half's n-grams that counts as its being there."""
+    return 1 - 0.5 * min(1, max(0, words - WHOLE_WORDS) / (HALF_WORDS - WHOLE_WORDS))
 
 
 class Index:
@@ -98,7 +107,8 @@ class Index:
     Items of fewer than ``MIN_WORDS`` words are kept apart, by their whole wording."""
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
-        self.items: list[tuple[int, np.ndarray, np.ndarray, int]] = []
+        # Item, number of words, and of either half: size of n-grams, these, share required.
+        self.items: list[tuple[int, int, list[tuple[int, np.ndarray, float]]]] = []
         self.owner: list[int] = []
         parts: list[Counter] = []
         short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
@@ -108,11 +118,10 @@ class Index:
                 if len(words):
                     short[len(words)][int(_ngrams(words, len(words))[0])].append(item)
                 continue
-            halves = [_words(half) for half in question_and_answer(text)]
-            if not all(map(len, halves)):
-                halves = np.array_split(words, 2)
-            size = max(1, min(NGRAM, *map(len, halves)))
-            self.items.append((item, *(np.unique(_ngrams(half, size)) for half in halves), size))
+            halves = question_and_answer(text)
+            sizes = [min(NGRAM, len(half)) for half in halves]
+            self.items.append((item, len(words), [(size, np.unique(_ngrams(half, size)), required(len(half)))
+                                                  for size, half in zip(sizes, halves)]))
             count = max(1, math.ceil(len(words) / PART))
             for part in np.array_split(words, count):
                 if len(part) > 1:
@@ -195,28 +204,41 @@ class Index:
         """(item, score, question overlap, answer overlap) of the items in a document:
         its words, its word pairs' terms (len(self.terms) if none) and their highest
         impacts."""
-        best: dict[int, float] = {}
+        found: dict[int, tuple[float, set[int]]] = {}
         total = np.concatenate([[0.0], np.cumsum(reach)])
         starts = np.arange(0, max(1, len(terms) - PART + 1), PART)
-        for start in starts[total[np.minimum(starts + 2 * PART, len(terms))] - total[starts] >= RETRIEVED - 1e-6]:
+        for start in starts[total[np.minimum(starts + 2 * PART, len(terms))] - total[starts] >= RETRIEVED - 1e-6].tolist():
             here = np.unique(terms[start:start + 2 * PART])
             for part, score in self.search(here[here < len(self.terms)].tolist(), RETRIEVED).items():
-                item = self.owner[part]
-                best[item] = max(score, best.get(item, 0))
-        for k, score in best.items():
-            item, question, answer, size = self.items[k]
-            own = _ngrams(words, size)
-            overlap = [float(np.isin(half, own).mean()) for half in (question, answer)]
-            if min(overlap) >= OVERLAP:
-                yield item, score, *overlap
+                best, places = found.get(self.owner[part], (0.0, set()))
+                found[self.owner[part]] = max(score, best), places | {start}
+        for k, (score, places) in found.items():
+            overlaps = [self.overlap(k, words, start) for start in places]
+            if confirmed := [o for o in overlaps if o]:
+                yield self.items[k][0], score, *max(confirmed)
+
+    def overlap(self, k: int, words: np.ndarray, start: int) -> tuple[float, float] | None:
+        """Shares of an item's question and answer that stand together near a retrieved
+        passage, None if either has too little."""
+        _, length, halves = self.items[k]
+        passage = words[max(0, start - length):start + 2 * PART + length]
+        size, question, _ = halves[0]
+        asked = np.flatnonzero(np.isin(_ngrams(passage, size), question))
+        if not len(asked):
+            return None
+        middle = int(np.median(asked))
+        near = passage[max(0, middle - length):middle + length + NGRAM]
+        shares = [float(np.isin(half, _ngrams(near, size)).mean()) for size, half, _ in halves]
+        return tuple(shares) if all(share >= least for share, (*_, least) in zip(shares, halves)) else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items (item_id, text) found in documents (doc_id, text).
 
     Returns (doc_id, item_id, score, question_overlap, answer_overlap), a row per
-    document and item.  Items of fewer than ``MIN_WORDS`` words match where all their
-    words stand in order.  NULL texts and those without a word match nothing.  Repeated
+    document and item.  An item's question and answer must stand together, the shorter
+    they are the more completely; items of fewer than ``MIN_WORDS`` words match where all
+    their words stand in order.  NULL texts and those without a word match nothing.  Repeated
     items are each reported.
     The items go to every task, in indexes of ``INDEX_CHARS`` characters that search
     the documents one after the other, however many items there are.
@@ -228,7 +250,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = docs.sparkSession.createDataFrame([], LEAKS)
     for k in range(count):
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == k).select("item_id", "text").collect()
-        index = docs.sparkSession.sparkContext.broadcast(Index([tuple(row) for row in rows]))
+        # Its plain arrays are sent, not the object: executors may lack this package.
+        index = docs.sparkSession.sparkContext.broadcast(vars(Index([tuple(row) for row in rows])))
         out = out.union(docs.select("doc_id", "text").mapInArrow(_searcher(index), LEAKS))
     return out
 
@@ -238,7 +261,8 @@ LEAKS = "doc_id long, item_id long, score double, question_overlap double, answe
 
 def _searcher(shared):
     def search(batches):
-        index = shared.value
+        index = Index.__new__(Index)
+        vars(index).update(shared.value)
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for at, data, offsets in text_runs(pc.utf8_lower(batch.column("text"))):

@@ -192,6 +192,19 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert found == [(0, 0), (0, 4), (1, 1), (2, 2), (3, 3), (8, 6)]
 
 
+def test_question_and_answer_stand_together(spark):
+    long = " ".join(f"w{k}" for k in range(60))
+    items = ["Which river flows through the old town of the northern capital city? Yes", f"{long}. {long.replace('w', 'v')}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    filler = " ".join(f"filler{k}" for k in range(150))
+    changed = " ".join("other" if k % 15 == 7 else w for k, w in enumerate(items[1].split()))
+    texts = [items[0], "Which river flows through the old town? " + filler + " yes", items[0][:-4] + " " + filler + " yes", items[0][:-4],
+             f"{filler} {items[0]} {filler}", f"{filler} {changed}", long, f"{filler} {items[1]} {filler}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect())
+    assert found == [(0, 0), (4, 0), (5, 1), (7, 1)]
+
+
 def test_licenses(spark):
     text = "Prose.\nLicensed under the Apache License, Version 2.0.\nMore\n\n\n\nA license to write badly is not given here"
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
