@@ -52,8 +52,10 @@ AROUND_WORDS = set("ad ads advert adverts advertisement banner breadcrumb breadc
 TEXT_TAGS = {"article", "main"}
 TEXT_WORDS = set("article articlebody content entry main post story".split())
 
+# Whether a part is a paragraph, a list or a table says nothing about its being main text, so
+# headings alone are told from the rest.
 FEATURES = ["around", "in_around", "text", "in_text", "depth", "place", "siblings", "alike", "before", "chars", "density",
-            "links", "sentences", "heading", "paragraph", "item"]
+            "links", "sentences", "heading"]
 MARKS = 4  # the first features, which markup gives away
 
 
@@ -141,6 +143,11 @@ class Page(HTMLParser):
                 self.at.linked += len(data)
 
 
+def around_text(e: Element, in_text: bool = False) -> bool:
+    """Whether an element's own markup says that it lies around the main text."""
+    return e.tag in AROUND_TAGS and not (e.tag == "header" and in_text) or bool(e.words & AROUND_WORDS)
+
+
 def page_elements(html: str) -> tuple[list[Element], np.ndarray]:
     """The elements of a page, parents first, and a row of ``FEATURES`` for each."""
     elements = [Page(html).root]
@@ -156,7 +163,7 @@ def page_elements(html: str) -> tuple[list[Element], np.ndarray]:
     rows, known = [], {id(elements[0]): (0, 0, 0, 0, 0, 1, 1)}
     for e in elements:
         depth, in_around, in_text, start, place, kin, alike = known[id(e)]
-        around = e.tag in AROUND_TAGS and not (e.tag == "header" and in_text) or bool(e.words & AROUND_WORDS)
+        around = around_text(e, in_text)
         text = e.tag in TEXT_TAGS or bool(e.words & TEXT_WORDS)
         tags_below = Counter(p.tag for p in e.parts if isinstance(p, Element))
         below, at, k = tags_below.total(), start, 0
@@ -169,8 +176,7 @@ def page_elements(html: str) -> tuple[list[Element], np.ndarray]:
                 at += len(part)
         chars, linked, tags, sentences = total[id(e)]
         rows.append((around, in_around, text, in_text, depth, place, kin, alike, start / whole, np.log1p(chars), chars / tags,
-                     linked / max(1, chars), 100 * sentences / max(1, chars), e.tag in HEADINGS, e.tag == "p",
-                     e.tag == "li"))
+                     linked / max(1, chars), 100 * sentences / max(1, chars), e.tag in HEADINGS))
     return elements, np.array(rows, float)
 
 
@@ -178,14 +184,16 @@ def main_blocks(elements: list[Element], odds: np.ndarray) -> list[str]:
     """The blocks to keep, given each element's log-odds of being main text.
 
     Bottom up, each subtree is worth most if kept whole, dropped whole, or split,
-    which has its price; a choice for the whole settles all below it."""
+    which has its price between parts that look alike: none is due where telling markup
+    sets a part off.  A choice for the whole settles all below it."""
     odds_of = {id(e): o for e, o in zip(elements, odds)}
     keep, best, choice = {}, {}, {}
     for e in reversed(elements):
         own = odds_of[id(e)] * e.chars
         children = [id(p) for p in e.parts if isinstance(p, Element)]
         keep[id(e)] = own + sum(keep[c] for c in children)
-        split = max(0.0, own) + sum(best[c] for c in children) - SPLIT_COST
+        set_off = any(around_text(p) for p in e.parts if isinstance(p, Element))
+        split = max(0.0, own) + sum(best[c] for c in children) - (0 if set_off else SPLIT_COST)
         best[id(e)], choice[id(e)] = max((keep[id(e)], "keep"), (0.0, "drop"), (split, "split"))
 
     blocks, open_ = [], [(elements[0], choice[id(elements[0])])]
@@ -201,6 +209,16 @@ def main_blocks(elements: list[Element], odds: np.ndarray) -> list[str]:
     return blocks
 
 
+def page_text(html: str | None, trees: Trees | None) -> str:
+    """A page's main text.  Where no part looks like it, as on very short pages, it is what
+    no markup sets off."""
+    elements, rows = page_elements(html or "")
+    if trees is None:
+        return "\n".join(main_blocks(elements, np.ones(len(rows))))
+    return "\n".join(main_blocks(elements, trees.log_odds(rows))
+                     or main_blocks(elements, np.where(rows[:, :2].any(axis=1), -1.0, 1.0)))
+
+
 class Trees:
     """A fitted ensemble as arrays, for use within tasks."""
 
@@ -225,18 +243,28 @@ class Trees:
 
 def learn_trees(pages: DataFrame, training_pages: int = TRAINING_PAGES) -> Trees | None:
     """Fit the trees on elements of at most ``training_pages`` pages (page_id, html),
-    chosen by hash.  Each labelled element counts twice, once without what its markup
-    says.  None if the pages don't show both kinds."""
+    chosen by hash.  Each labelled element counts once as it is, once without what its
+    markup says, and once with everything else taken from another element, so that
+    telling markup decides whatever it holds.  What lies around the text also counts as if
+    it stood within an article, as readers' comments do.  None if the pages don't show
+    both kinds."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            marks, looks, labels = [], [], []
             for html in batch["html"]:
                 elements, found = page_elements(html)
                 for e, row in zip(elements, found):
                     around, text = row[0] or row[1], row[2] or row[3]
                     if e.parent and row[9] > 0 and (around or text):
-                        masked = [0.0] * MARKS + row[MARKS:].tolist()
-                        rows += [(float(not around), row.tolist()), (float(not around), masked)]
+                        labels.append(float(not around))
+                        marks.append(row[:MARKS])
+                        looks.append(row[MARKS:])
+            rows = []
+            others = np.random.default_rng(len(labels)).permutation(len(labels))
+            for label, mark, look, other in zip(labels, marks, looks, others):
+                within = np.maximum(mark, [0, 0, 0, 1])
+                for said, seen in ((mark, look), (0 * mark, look), (mark, looks[other]), (within, look), (within, looks[other])):
+                    rows.append((label, [*said.tolist(), *seen.tolist()]))
             yield pd.DataFrame(rows, columns=["label", "row"])
 
     spark = pages.sparkSession
@@ -262,10 +290,7 @@ def extract_main_text(pages: DataFrame, trees: Trees | None) -> DataFrame:
     into single spaces.  NULL and empty pages, and those without main text, give an
     empty text.  Without trees all visible text is kept."""
     def extract(texts: pd.Series) -> pd.Series:
-        def one(html):
-            elements, rows = page_elements(html or "")
-            return "\n".join(main_blocks(elements, trees.log_odds(rows) if trees else np.ones(len(rows))))
-        return texts.map(one)
+        return texts.map(lambda html: page_text(html, trees))
 
     return pages.drop("text").withColumn("html", F.pandas_udf(extract, "string")("html")).withColumnRenamed("html", "text")
 

@@ -250,6 +250,20 @@ def test_main_text(spark):
     assert got[98] == got[99] == ""
 
 
+def test_layouts_that_no_page_taught(spark):
+    """Lists and tables of an article stay, readers' comments and menus go, however short."""
+    page = ("<body><nav><ul><li><a href=/>Home {0}</a><li><a href=/b>About</a></ul></nav><div class=ad>Buy {0} now.</div>"
+            "<article><h1>Title {0}</h1><p>First long sentence of the text, number {0}. It goes on.</p><p>The second one is here.</p></article>"
+            "<footer>Somebody</footer>")
+    taught = spark.createDataFrame([(k, page.format(k)) for k in range(60)], "page_id long, html string")
+    trees = main_text.learn_trees(taught)
+    article = ("<body><article><h1>Soup</h1><p>Take these things first.</p><ul><li>Two onions<li>Salt</ul><table><tr><td>Water<td>1 l</table>"
+               "<section id=comments><p>I made this soup last week, and it was really good. Thank you so much for it.</p></section></article>")
+    assert main_text.page_text(article, trees) == "Soup\nTake these things first.\nTwo onions\nSalt\nWater\n1 l"
+    assert main_text.page_text("<body><nav>Home</nav><p>A short page.</p>", trees) == "A short page."
+    assert main_text.page_text("<body><nav>Home</nav><form>Search</form>", trees) == main_text.page_text(None, trees) == ""
+
+
 def test_text_after_open_options_and_within_formulas_is_kept():
     page = ("<body><input list=c><datalist id=c><option value=a>Alpha<option value=b>Beta</datalist><article><p>The sum "
             "<math><semantics><mrow><mi>a</mi><mo>+</mo><mi>b</mi></mrow><annotation>a + b</annotation></semantics></math>"
