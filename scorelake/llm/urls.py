@@ -7,6 +7,8 @@ cutoff is set on decided URLs that the models haven't seen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from scorelake.llm.common import read_table
@@ -36,6 +38,22 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
+def undecided_part(rules: dict[str, str]) -> Column:
+    """What is left of (host, path) without the parts that rules go by: the last label of the
+    host with those before it that rules name, and as many folders as rules have.  Else the
+    models would learn the rules instead of what URLs look like."""
+    named = {label for rule in rules for label in rule.partition("/")[0].split(".")}
+    folders = max([0, *(rule.count("/") - 1 for rule in rules)])
+    host = F.regexp_replace("host", r"(^|\.)[^.]*$", "")
+    host = F.regexp_replace(host, rf"((^|\.)({'|'.join(sorted(map(re.escape, named)))}))+$", "") if named else host
+    return F.concat(host, F.regexp_replace("path", rf"^(/[^/]*(?=/)){{0,{folders}}}", ""))
+
+
+# What the shares of blocked URLs, among those to block and those to allow, must differ by at
+# the best cutoff.  Models that can't tell the kinds apart block nothing.
+TOLD_APART = 0.2
+
+
 def _grams(text: Column) -> Column:
     """Each character with the two before it."""
     signs = F.regexp_replace(F.regexp_replace(F.translate(text, UPPER, LOWER), "[0-9]", "0"), f"[^a-z0{SIGNS}]", "~")
@@ -69,9 +87,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Judge pages (page_id, url): host, path, rule (the longest that fits, or NULL),
     verdict (allow or block) and score.
 
-    The models learn from four fifths of the URLs that rules decide, chosen by hash;
-    the cutoff makes the fewest errors on the last fifth, each kind weighing the same.
-    Without examples of both kinds, URLs that no rule fits are allowed.  A NULL or
+    The models learn from four fifths of the URLs that rules decide, chosen by hash, without
+    the parts that rules go by; the cutoff makes the fewest errors on the last fifth, each
+    kind weighing the same.  Without examples of both kinds, or if the models can't tell
+    them apart, URLs that no rule fits are allowed.  A NULL or
     empty url has no characters: score 0, judged like any other.  ``page_id`` must be
     unique.
     """
@@ -80,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     parts = parts.withColumn("rule", matching_rule(rules)).withColumn("ruled", F.coalesce(
         *(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items())))
     spelt = parts.withColumn("held", F.pmod(F.xxhash64("url"), F.lit(5)) == 0)
-    each = spelt.select("page_id", "ruled", "held", F.explode(_grams(F.coalesce("url", F.lit("")))).alias("gram"))
+    each = spelt.select("page_id", "ruled", "held", F.explode(_grams(undecided_part(rules))).alias("gram"))
     learn = lambda kind: F.count_if(F.coalesce((F.col("ruled") == kind) & ~F.col("held"), F.lit(False))).alias(kind)
     ratios = character_ratios(each.groupBy("gram").agg(learn("allow"), learn("block")))
     scores = each.join(F.broadcast(ratios), "gram").groupBy("page_id").agg(F.round(F.avg("ratio"), 3).alias("score"))
@@ -93,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     share = lambda kind: F.try_divide(F.sum(kind).over(below), F.sum(kind).over(whole))
     best = (tried.withColumn("error", share("allow") - share("block")).where("error is not null")
             .orderBy("error", "score").first())
-    blocked = F.col("score") <= best["score"] if best else F.lit(False)
+    blocked = F.col("score") <= best["score"] if best and best["error"] <= -TOLD_APART else F.lit(False)
     return scored.select("page_id", "host", "path", "rule", F.coalesce(
         "ruled", F.when(blocked, "block").otherwise("allow")).alias("verdict"), "score")
 

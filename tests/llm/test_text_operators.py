@@ -148,6 +148,26 @@ def test_url_rules(spark):
     assert list(dict(sorted(got.items())).values()) == [c[:3] for c in cases.values()]
 
 
+def test_url_models_judge_what_no_rule_decides(spark):
+    rng = random.Random(4)
+    good, bad = "garden recipes history weather library museum".split(), "casino poker jackpot betting roulette bonus".split()
+    make = lambda words, end, folder: f"https://{rng.choice(words)}-{rng.choice(words)}.{end}/{folder}/{rng.choice(words)}{rng.randint(1, 99)}"
+    rows = [(make(good, "com", rng.choice(["fr", "de"])), None) for _ in range(300)] + [(make(bad, "net", "fr"), None) for _ in range(300)]
+    rows += [(make(words, "org", "fr"), truth) for words, truth in ((good, "allow"), (bad, "block")) for _ in range(60)]
+    pages = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "page_id long, url string, truth string")
+    verdicts = urls.judge_urls(pages).join(pages, "page_id").where("truth is not null").collect()
+    assert len(verdicts) == 120 and all(r.rule is None for r in verdicts)
+    assert sum(r.verdict == r.truth for r in verdicts) >= 114
+
+
+def test_url_models_block_nothing_if_both_kinds_look_alike(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("aeinorst", k=6))
+    rows = [(k, f"http://{word()}.{end}/fr/{word()}") for k, end in enumerate(["com", "net", "org"] * 400)]
+    verdicts = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).where("rule is null").collect()
+    assert len(verdicts) == 400 and all(r.verdict == "allow" for r in verdicts)
+
+
 def test_secrets_tell_copies_from_owned(spark):
     # Made-up credentials.
     copied, owned = "0123456789abcdef01234567", "fedcba987654321001234567"
