@@ -88,10 +88,13 @@ def scan_secrets(docs: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataF
     found = stored(bound_batches(docs).select("id", "owner", "repository", "text").mapInArrow(
         scan, f"id long, owner string, repository string, found array<{SPAN}>"), "secrets")
     each = found.select("id", "owner", "repository", F.explode("found").alias("s")).select("id", "owner", "repository", "s.*")
-    owners = (each.groupBy("hash", "owner").agg(F.count_distinct("repository").alias("repositories"))
-              .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    judged = (each.join(owners, "hash")
-              .withColumn("live", (F.col("owners") < example_owners) & (F.col("repositories") < 2 * example_owners))
+    # A struct is never NULL, so that rows without a repository count as one of them.
+    copied = (each.groupBy("hash", "owner").agg(F.count_distinct(F.struct("repository")).alias("repositories"))
+              .groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+              .where((F.col("owners") >= example_owners) | (F.col("repositories") >= 2 * example_owners))
+              .select("hash", F.lit(False).alias("live")))
+    # Only the few values that many share need to reach their spans.
+    judged = (join_ids(each, stored(copied, "copied"), "hash", "left").withColumn("live", F.coalesce("live", F.lit(True)))
               .where(f"live or kind <> {KINDS.index('token')}")
               .groupBy("id").agg(F.sort_array(F.collect_list(
                   F.struct("start", "kind", "end", "value_start", "live"))).alias("spans")))
