@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept and returns documents again; the last
 returns sequences.  ``run`` stores every stage's result and continues from there.
+
+A document has a unique ``doc_id``; any other column may be NULL.  NULL and empty texts
+have no language and go in the first stage, as everything does where no language is
+labelled.  Further columns are kept whatever their names.  An empty table gives no
+sequences.
 """
 
 from __future__ import annotations
@@ -21,8 +26,11 @@ LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter and those unlike every labelled language."""
-    judged = identify(docs, learn_profiles(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE)).select(docs.columns)
+    # The verdict has columns of its own; documents may have some of the same names.
+    own = {c: c if c == "text" else f"own {c}" for c in docs.columns}
+    judged = identify(docs.withColumnsRenamed(own), learn_profiles(docs))
+    kept = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE))
+    return kept.select(*[F.col(now).alias(c) for c, now in own.items()])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
