@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from scorelake.session import work_path
@@ -41,6 +42,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def discard(df: DataFrame) -> None:
+    """Delete a table that ``stored`` wrote and that nothing needs any more."""
+    for folder in {file.rpartition("/")[0] for file in df.inputFiles()}:
+        store, place = fs.FileSystem.from_uri(folder)
+        store.delete_dir(place)
+
+
 def join_ids(df: DataFrame, ids: DataFrame, on: str | list[str], how: str = "inner",
              broadcast_rows: int = 500_000) -> DataFrame:
     """Join a stored table of narrow rows: broadcast while its counted rows stay

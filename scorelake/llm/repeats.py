@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from scorelake.llm.common import bound_batches, join_ids, mix, prefix_sums, read_table, span_hashes, stored, text_runs
+from scorelake.llm.common import bound_batches, discard, join_ids, mix, prefix_sums, read_table, span_hashes, stored, text_runs
 
 LENGTH, SEED = 200, 110
 # Windows handled at once; their places take this many bits.
@@ -131,6 +131,14 @@ def in_order(entries: DataFrame) -> DataFrame:
             .sortWithinPartitions("spare", "seed", "whole").mapInArrow(scan, MARKED))
 
 
+def merged(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Two suffix arrays as one, which takes their place."""
+    both = stored(in_order(one.union(other).drop("alike")), "suffixes")
+    discard(one)
+    discard(other)
+    return both
+
+
 class SuffixArrays:
     """The levels of the index: level k holds up to 2**k batches."""
 
@@ -141,7 +149,7 @@ class SuffixArrays:
         """Index a batch of documents (id, text); ids must be new."""
         array, level = stored(in_order(suffixes(docs)), "suffixes"), 0
         while level < len(self.levels) and self.levels[level] is not None:
-            array = stored(in_order(self.levels[level].union(array).drop("alike")), "suffixes")
+            array = merged(self.levels[level], array)
             self.levels[level] = None
             level += 1
         self.levels += [None] * (level + 1 - len(self.levels))
@@ -151,7 +159,7 @@ class SuffixArrays:
         """One array of all that is indexed."""
         left = [level for level in self.levels if level is not None]
         while len(left) > 1:
-            left[:2] = [stored(in_order(left[0].union(left[1]).drop("alike")), "suffixes")]
+            left[:2] = [merged(*left[:2])]
         return left[0]
 
 
@@ -198,7 +206,7 @@ def repeated_spans(docs: DataFrame, index: SuffixArrays) -> DataFrame:
     return stored(marks.mapInArrow(join_up, "id long, spans array<struct<start:int,end:int>>"), "spans")
 
 
-def remove_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
+def remove_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
     """Documents (id, text) with the bytes that are left as ``kept`` and the removed
     ``spans``.
 
