@@ -50,10 +50,12 @@ def discard(df: DataFrame) -> None:
 
 
 def join_ids(df: DataFrame, ids: DataFrame, on: str | list[str], how: str = "inner",
-             broadcast_rows: int = 500_000) -> DataFrame:
-    """Join a stored table of narrow rows: broadcast while its counted rows stay
-    within ``broadcast_rows``, an ordinary shuffled join beyond."""
-    return df.join(F.broadcast(ids) if ids.count() <= broadcast_rows else ids, on, how)
+             broadcast_bytes: int = 32 << 20) -> DataFrame:
+    """Join a stored table of narrow rows: broadcast while its files stay within
+    ``broadcast_bytes``, an ordinary shuffled join beyond."""
+    files = ids.inputFiles()
+    size = df.sparkSession.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] if files else 0
+    return df.join(F.broadcast(ids) if size <= broadcast_bytes else ids, on, how)
 
 
 def text_runs(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
