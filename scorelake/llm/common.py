@@ -16,7 +16,7 @@ from scorelake.session import work_path
 
 # Texts are handled in runs of about this many bytes, which bounds the memory
 # of the vectorised steps whatever the size of an Arrow batch.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 # Bytes of text that go to a Python worker at once, whatever the number of rows.
