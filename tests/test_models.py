@@ -110,6 +110,19 @@ def test_trees_equal_exhaustive_splits():
     assert margins(fit_trees(x, y, weight=3.0, rounds=4, depth=2, step=0.5), x) == pytest.approx(want)
 
 
+def test_deep_trees_equal_exhaustive_splits():
+    """Below the second level, too, each node is split by its own rows."""
+    rng = np.random.default_rng(2)
+    x = rng.integers(0, 9, (300, 4)).astype(float)
+    y = (rng.random(300) < 0.05 + 0.05 * x[:, 1] + 0.04 * x[:, 2]).astype(float)
+    share = y.mean()
+    want = np.full(300, np.log(share / (1 - share)))
+    for _ in range(3):
+        p = 1 / (1 + np.exp(-want))
+        want += 0.5 * brute_tree(x, p - y, p * (1 - p), 4, np.ones(300, bool))
+    assert margins(fit_trees(x, y, weight=1.0, rounds=3, depth=4, step=0.5), x) == pytest.approx(want)
+
+
 def test_models_side_by_side(spark):
     """Each model equals one fitted alone, in the order of the settings."""
     data = M.prepare(small_matrix(spark), small_chain())
