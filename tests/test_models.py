@@ -123,6 +123,11 @@ def test_deep_trees_equal_exhaustive_splits():
     assert margins(fit_trees(x, y, weight=1.0, rounds=3, depth=4, step=0.5), x) == pytest.approx(want)
 
 
+def test_training_rows_are_shared_out():
+    """Large training sets keep many cores busy; small ones stay together."""
+    assert [M.training_partitions(n) for n in (0, 25_000, 730_000, 7_300_000, 200_000_000)] == [1, 1, 30, 96, 200]
+
+
 def test_models_side_by_side(spark):
     """Each model equals one fitted alone, in the order of the settings."""
     data = M.prepare(small_matrix(spark), small_chain())
