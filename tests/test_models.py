@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scorelake.ml import preprocess as P
 from scorelake.ml import training as M
-from scorelake.ml.boosting import fit_many, fit_trees, margins, score_many
+from scorelake.ml.boosting import fit_many, fit_trees, leaf_of, margins, score_many
 from scorelake.plans import modeling
 
 
@@ -123,6 +123,20 @@ def test_deep_trees_equal_exhaustive_splits():
     assert margins(fit_trees(x, y, weight=1.0, rounds=3, depth=4, step=0.5), x) == pytest.approx(want)
 
 
+@pytest.mark.parametrize("depth", [1, 2, 4, 6, 9])
+def test_leaves_equal_a_walk_down_the_tree(depth):
+    rng = np.random.default_rng(depth)
+    x, inner = rng.integers(0, 9, (200, 5)).astype(float), (1 << depth) - 1
+    splits, edges = rng.integers(0, 5, inner), np.where(rng.random(inner) < 0.2, np.inf, rng.integers(0, 8, inner))
+    want = []
+    for row in x:
+        node = 0
+        while node < inner:
+            node = 2 * node + 1 + int(row[splits[node]] > edges[node])
+        want.append(node - inner)
+    assert leaf_of(x.T, splits, edges, depth).tolist() == want
+
+
 def test_training_rows_are_shared_out():
     """Large training sets keep many cores busy; small ones stay together."""
     assert [M.training_partitions(n) for n in (0, 25_000, 730_000, 7_300_000, 200_000_000)] == [1, 1, 30, 96, 200]
