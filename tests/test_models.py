@@ -1,10 +1,13 @@
 """Held-out checks of the model path on the sf0.01 panel (small presets)."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from scorelake.ml import preprocess as P
@@ -156,3 +159,19 @@ def test_models_side_by_side(spark):
         x = r.features.toArray().astype(np.float32).astype(float)[None]
         assert scored[1, r.id] == pytest.approx(1 / (1 + np.exp(-margins(alone, x)[0])))
     assert len(fit_many(train, settings[:1], max_rows=20)) == 1
+
+
+def test_margins_after_each_round(spark, monkeypatch):
+    """They add up tree by tree, for labelled rows alone; the trees are made up."""
+    columns = ["treeID", "id", "leftChild", "rightChild", "featureIndex", "threshold", "prediction"]
+    nodes = pd.DataFrame([(0, 0, 1, 2, 0, 3.0, 0.0), (0, 1, -1, -1, -1, 0.0, -1.0), (0, 2, 3, 4, 1, 1.0, 0.0), (0, 3, -1, -1, -1, 0.0, 2.0),
+                          (0, 4, -1, -1, -1, 0.0, 5.0), (1, 0, -1, -1, -1, 0.0, 4.0), (2, 0, 1, 2, 1, 0.0, 0.0), (2, 1, -1, -1, -1, 0.0, 8.0),
+                          (2, 2, -1, -1, -1, 0.0, 16.0)], columns=columns)
+    monkeypatch.setattr(modeling, "_tree_table", lambda *_: (nodes, [1.0, 0.5, 0.25]))
+    rows = spark.createDataFrame([(k % 2 if k < 60 else None, Vectors.dense([k % 6, k % 3])) for k in range(70)], ["label", "features"])
+    got = modeling._per_round_margins(spark, SimpleNamespace(split=lambda name: rows), "validation", "").collect()
+    want = []
+    for k in range(60):
+        first = -1.0 if k % 6 <= 3 else 2.0 if k % 3 <= 1 else 5.0
+        want += [(k % 2, 1, first), (k % 2, 2, first + 2), (k % 2, 3, first + 2 + (2 if k % 3 == 0 else 4))]
+    assert sorted(map(tuple, got)) == sorted(want)
