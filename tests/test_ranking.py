@@ -1,6 +1,8 @@
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorelake.operators import ranking
@@ -81,3 +83,28 @@ def test_interpolated_edge_between_equal_values_is_exact(spark):
     assert edges[4] == 0.6667
     bins = {r[0] for r in df.filter("s = 0.6667").select(ranking.bin_by_edges(F.col("s"), edges)).collect()}
     assert len(bins) == 1
+
+
+@pytest.mark.parametrize("p", [0.0, 0.5, 0.99, 1.0])
+def test_column_quantiles_equal_sorting(spark, p):
+    """Every column at once gives what sorting its values gives, without shuffling its rows."""
+    rng = np.random.default_rng(5)
+    columns = {"spread": rng.normal(0, 1e6, 501), "close": 1 + rng.integers(0, 9, 501) * 2.0 ** -52,
+               "ties": rng.integers(-2, 3, 501) * 1.0, "signs": np.where(rng.random(501) < 0.5, -0.0, 0.0)}
+    gaps = {c: [None if (i + k) % 7 == 0 else float(v) for i, v in enumerate(x)] for k, (c, x) in enumerate(columns.items())}
+    rows = [(*r, None, 3.5 if i == 8 else None) for i, r in enumerate(zip(*gaps.values()))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*columns, "empty", "single"])).repartition(3)
+    found = ranking.column_quantiles(df, df.columns, p)
+    for c, values in gaps.items():
+        x = sorted(v for v in values if v is not None)
+        at = (len(x) - 1) * p
+        low, high = x[math.floor(at)], x[math.ceil(at)]
+        assert found[c] == low + (high - low) * (at - math.floor(at))
+    assert found["empty"] is None and found["single"] == 3.5
+
+
+def test_column_quantiles_order_special_numbers(spark):
+    """NaN is the largest number, infinities come next to it and first."""
+    df = spark.createDataFrame([(x,) for x in (math.nan, -math.inf, 1.0, math.inf, -1.0)], "x double")
+    assert [ranking.column_quantiles(df, ["x"], p)["x"] for p in (0.25, 0.5)] == [-1.0, 1.0]
+    assert math.isnan(ranking.column_quantiles(df, ["x"], 1.0)["x"])
